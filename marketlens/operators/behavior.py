@@ -112,8 +112,8 @@ def all_profiles(events: DataFrame, codes: dict[str, int] | None = None) -> Data
     """
     keys = ["user_id", "item_id", "item_category"]
     sets = [[F.col(k) for k in PROFILE_GRAINS[g]] for g in PROFILE_GRAINS]
-    gid = F.grouping_id(*keys)
-    # grouping_id bit i is set when the i-th key (from the left, most significant first) is aggregated.
+    gid = F.col("_gid")
+    # grouping_id has one bit per key, most significant first, set when that key is aggregated away.
     grain = (
         F.when(gid == 0b011, "user")
         .when(gid == 0b101, "item")
@@ -122,7 +122,7 @@ def all_profiles(events: DataFrame, codes: dict[str, int] | None = None) -> Data
     )
     return (
         events.groupingSets(sets, *[F.col(k) for k in keys])
-        .agg(*measure_counts(codes), gid.alias("_gid"))
+        .agg(*measure_counts(codes), F.grouping_id(*keys).alias("_gid"))
         .select(grain.alias("grain"), *keys, *MEASURES)
     )
 
