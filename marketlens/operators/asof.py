@@ -49,7 +49,8 @@ def count_at_or_before(
 
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(events.approxQuantile("_t", probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
-    splits = [float("-inf"), *cuts, float("inf")]
+    # Bucketizer needs at least one inner split; any value will do when there is a single range.
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_t", outputCol="_b").transform(events)
 
     totals = ranged.groupBy("_b").agg(F.sum("_n").alias("_tot"))
