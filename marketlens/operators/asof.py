@@ -11,7 +11,8 @@ A single running sum over all rows would run in one task.  Instead:
 5. Main rows get their count back by an equi-join on the instant.
 
 Every step is deterministic, so a lost task recomputes the same answer, and no task holds more than
-its range of distinct instants.
+its range of distinct instants.  The reduced instants are checkpointed once (``spark.checkpoint.dir``)
+and read by the three passes that need them.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ def count_at_or_before(
     main_t = main.select(order).distinct().select(order, F.lit(1).alias("_kind"), F.lit(0).cast("bigint").alias("_n"))
     events = side_n.unionByName(main_t).where(F.col(order).isNotNull())
     events = events.withColumn("_t", _numeric(events, order).cast("double"))
+    # The instants feed three passes (quantiles, range totals, running sums); a reliable checkpoint in
+    # the shared checkpoint folder computes them once and cuts the lineage a retried task would replay.
+    events = events.checkpoint(eager=True)
 
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(events.approxQuantile("_t", probs, 1.0 / (4 * buckets)))) if buckets > 1 else []

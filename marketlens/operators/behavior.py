@@ -158,10 +158,13 @@ def favored_not_bought(period: DataFrame) -> DataFrame:
 
 def daily_category_behavior(events: DataFrame, codes: dict[str, int] | None = None) -> DataFrame:
     """Per day (``yyyyMMdd``) and category: measure counts and distinct active users; null times dropped."""
+    # Group on the date (a cheap cast) and format the few group keys afterwards, instead of formatting
+    # the text key on every row.
     return (
         events.where(F.col("time").isNotNull())
-        .groupBy(day_key("time").alias("day"), "item_category")
+        .groupBy(F.to_date("time").alias("_date"), "item_category")
         .agg(*measure_counts(codes), F.count_distinct("user_id").alias("users"))
+        .select(day_key("_date").alias("day"), "item_category", *MEASURES, "users")
     )
 
 
@@ -216,11 +219,12 @@ def group_cardinality(
     )
 
 
-def approx_category_users(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_category_users(events: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Per category: a HyperLogLog++ estimate of distinct users and the exact row count.
 
     The sketch is built map-side and merged after the shuffle, so a hot category costs one small
-    sketch per task rather than a set of its users.
+    sketch per task rather than a set of its users.  At 2% relative standard error, 95% of estimates
+    fall within 4% of the exact count.
     """
     return events.groupBy("item_category").agg(
         F.approx_count_distinct("user_id", rsd=relative_error).cast("bigint").alias("users"),

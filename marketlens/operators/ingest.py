@@ -46,39 +46,66 @@ class IngestReport:
     invalid_rows: int
 
 
+VALID_DIR = "status=valid"
+QUARANTINE_DIR = "status=quarantine"
+
+
 def ingest_behavior(
     spark: SparkSession,
     source_path: str,
-    valid_path: str,
-    quarantine_path: str,
+    target: str,
     overwrite: bool = False,
     start=LOG_START,
     end=LOG_END,
 ) -> IngestReport:
     """Read the raw log with its declared schema, land valid rows by day and quarantine the rest.
 
-    Valid rows go to ``valid_path`` as Parquet partitioned by ``day``; a late row lands in its own day's
-    partition.  Invalid rows go unpartitioned to ``quarantine_path`` with the ``day`` they would have had.
-    Existing targets are refused unless ``overwrite``.  Counts come back from the written tables' footers.
+    One scan and one write: rows are written partitioned by ``status`` and ``day``, so
+    ``<target>/status=valid`` is the valid table partitioned by day (a late row lands in its own day)
+    and ``<target>/status=quarantine`` is the quarantine table, each readable on its own.  An existing
+    target is refused unless ``overwrite``.  Row counts are read back from the written files' footers.
     """
     mode = "overwrite" if overwrite else "errorifexists"
     marked = mark_valid(spark.read.schema(BEHAVIOR_SCHEMA).parquet(source_path), start, end)
-    marked.where(F.col("valid")).drop("valid").write.mode(mode).partitionBy("day").parquet(valid_path)
-    marked.where(~F.col("valid")).drop("valid").write.mode(mode).parquet(quarantine_path)
-    valid_rows = spark.read.parquet(valid_path).count()
-    invalid_rows = spark.read.parquet(quarantine_path).count()
-    return IngestReport(valid_path, quarantine_path, valid_rows, invalid_rows)
+    status = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine"))
+    # Range-partition on the output partition columns plus a hash of the row: each writer task covers a
+    # contiguous run of (status, day), so the file count stays near the task count instead of
+    # tasks x days, and a busy day is cut across as many tasks as its size needs.
+    row_hash = F.xxhash64(*[F.col(c) for c in BEHAVIOR_SCHEMA.fieldNames()])
+    (
+        marked.withColumn("status", status)
+        .drop("valid")
+        .repartitionByRange("status", "day", row_hash)
+        .write.mode(mode)
+        .partitionBy("status", "day")
+        .parquet(target)
+    )
+    valid_path, quarantine_path = f"{target}/{VALID_DIR}", f"{target}/{QUARANTINE_DIR}"
+    return IngestReport(valid_path, quarantine_path, _rows(spark, valid_path), _rows(spark, quarantine_path))
+
+
+def _rows(spark: SparkSession, path: str) -> int:
+    try:
+        return spark.read.schema(_LANDED).parquet(path).count()
+    except Exception as e:  # no file of that status was written
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return 0
+        raise
+
+
+_LANDED = T.StructType([*BEHAVIOR_SCHEMA.fields, T.StructField("day", T.DateType())])
 
 
 def read_ingested(spark: SparkSession, report: IngestReport) -> DataFrame:
     """Both landed tables as one frame: the six columns, ``day`` and ``valid``."""
     cols = [f.name for f in BEHAVIOR_SCHEMA.fields]
-    valid = (
-        spark.read.schema(T.StructType([*BEHAVIOR_SCHEMA.fields, T.StructField("day", T.DateType())]))
-        .parquet(report.valid_path)
-        .select(*cols, "day", F.lit(True).alias("valid"))
-    )
-    quarantined = spark.read.parquet(report.quarantine_path).select(
-        *cols, F.col("day").cast("date"), F.lit(False).alias("valid")
-    )
-    return valid.unionByName(quarantined)
+    parts = []
+    for path, flag, n in ((report.valid_path, True, report.valid_rows), (report.quarantine_path, False, report.invalid_rows)):
+        if n:
+            parts.append(spark.read.schema(_LANDED).parquet(path).select(*cols, "day", F.lit(flag).alias("valid")))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([*_LANDED.fields, T.StructField("valid", T.BooleanType())]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -115,9 +115,7 @@ def purchase_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def behavior_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the behaviour log: valid rows by day, invalid rows quarantined; both read back."""
     base = new_run_dir(spark, "behavior_ingest")
-    report = I.ingest_behavior(
-        spark, table_path(tables_dir, "behavior_log"), f"{base}/valid", f"{base}/quarantine"
-    )
+    report = I.ingest_behavior(spark, table_path(tables_dir, "behavior_log"), f"{base}/landed")
     return I.read_ingested(spark, report)
 
 
