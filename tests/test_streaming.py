@@ -236,3 +236,32 @@ def test_kafka_options_and_decoding(spark):
     assert [tuple(r) for r in message_values(msgs, "search-text").collect()] == [(0, 1, "héllo wörld")]
     recs = {r.offset: r for r in message_records(msgs, ["user-keys", "search-text"]).collect()}
     assert set(recs) == {0, 1} and recs[0].value is None
+
+
+def test_streamed_side_tags_equal_the_batch_tags(spark, scratch):
+    from marketlens.streaming.tagging import start_main_tagging, start_side_landing
+
+    rng = random.Random(3)
+    main = [{"seq": i, "arrived": T0 + dt.timedelta(milliseconds=rng.randint(0, 3000)), "value": f"ord-{i}"} for i in range(60)]
+    side = [{"seq": 100 + i, "arrived": T0 + dt.timedelta(milliseconds=rng.randint(0, 3000)), "value": f"cfg-{i % 4}"} for i in range(25)]
+    side.append(dict(side[0], seq=999))
+    main.append({"seq": 500, "arrived": side[3]["arrived"], "value": "same-instant"})
+    _land(f"{scratch}/side_in", "a.parquet", side[:10], LINE_ARROW)
+    _land(f"{scratch}/side_in", "b.parquet", side[10:], LINE_ARROW)
+    _land(f"{scratch}/main_in", "a.parquet", main[:30], LINE_ARROW)
+    _land(f"{scratch}/main_in", "b.parquet", main[30:], LINE_ARROW)
+    Q.run_to_end(
+        start_side_landing(parquet_stream(spark, f"{scratch}/side_in", LINE_SCHEMA, 1), f"{scratch}/side", f"{scratch}/ck1")
+    )
+    Q.run_to_end(
+        start_main_tagging(
+            parquet_stream(spark, f"{scratch}/main_in", LINE_SCHEMA, 1),
+            f"{scratch}/side",
+            LINE_SCHEMA,
+            f"{scratch}/tags",
+            f"{scratch}/ck2",
+        )
+    )
+    got = {r.seq: r.tag for r in read_batches(spark, f"{scratch}/tags").collect()}
+    want = {m["seq"]: f"{m['value']}----{sum(1 for s in side if s['arrived'] <= m['arrived'])}" for m in main}
+    assert got == want
