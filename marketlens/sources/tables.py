@@ -131,7 +131,10 @@ def read_csv(
     With a schema the header only names columns and types come from the schema; without one the types
     are inferred from the values, which costs an extra pass over the files.
     """
-    reader = spark.read.option("header", True)
+    # Unquoted empty fields are nulls; a quoted empty field ("") is the empty string.  The reader turns
+    # any field equal to nullValue into null, so nullValue must differ from the empty string for the two
+    # to stay apart: a NUL character, which does not occur in text fields.
+    reader = spark.read.option("header", True).option("nullValue", "\u0000")
     if timestamp_format is not None:
         reader = reader.option("timestampNTZFormat", timestamp_format).option(
             "timestampFormat", timestamp_format
