@@ -22,6 +22,7 @@ from marketlens.sources.streams import table_stream
 from marketlens.sources.tables import read_parquet, read_table, write_parquet, write_text_lines
 from marketlens.streaming import queries as Q
 from marketlens.streaming.sinks import read_batches
+from marketlens.plans.text_jobs import json_records_sql
 from marketlens.workspace import new_run_dir
 
 BATCH_WORDS_SQL = "select batch_start, word, count(*) as total from words group by batch_start, word"
@@ -304,3 +305,16 @@ FROM main_feed m
 """
 
 SIDE_SNAPSHOT_TAG_SQL = "SELECT seq, value || '----' || (SELECT count(*) FROM side_feed) AS tag FROM main_feed"
+
+BATCH_JSON_WORD_COUNT_SQL = f"""
+WITH r AS ({json_records_sql(
+    "SELECT " + _interval_start_sql("arrived", 2_000_000) + " AS batch_start, value AS v FROM json_lines",
+    "batch_start",
+)})
+SELECT batch_start, word, count(*) AS total FROM r GROUP BY batch_start, word
+"""
+
+KAFKA_JSON_COUNT_SQL = f"""
+WITH r AS ({json_records_sql("SELECT decode(value) AS v FROM kafka_messages WHERE topic = 'app-events'", "")})
+SELECT word, count(*) AS count FROM r GROUP BY word
+"""

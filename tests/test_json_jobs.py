@@ -76,3 +76,19 @@ def test_kafka_json_counts_match_python(spark, sf001):
 def test_running_json_count_fails_over_bad_lines(spark, sf001):
     with pytest.raises(Exception):
         sj.running_json_count_job(spark, sf001)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (xj.json_permissive_parse_job, xj.JSON_PERMISSIVE_PARSE_SQL),
+        (sj.batch_json_word_count_job, sj.BATCH_JSON_WORD_COUNT_SQL),
+        (sj.kafka_json_count_job, sj.KAFKA_JSON_COUNT_SQL),
+    ],
+    ids=["json_permissive_parse", "batch_json_word_count", "kafka_json_count"],
+)
+def test_json_jobs_match_duckdb(spark, data_root, job, sql):
+    from oracle import assert_same_rows, duck
+
+    odd = os.path.join(data_root, "odd")
+    assert_same_rows(job(spark, odd), duck(odd), sql)
