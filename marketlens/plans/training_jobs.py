@@ -128,8 +128,8 @@ def behavior_csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def catalog_first_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the item catalogue as the catalog table ``item_catalog`` and select one row through SQL."""
-    register_catalog_table(spark, "item_catalog", table_path(tables_dir, "item_catalog"))
-    return first_rows(spark, "item_catalog", 1)
+    qualified = register_catalog_table(spark, "item_catalog", table_path(tables_dir, "item_catalog"))
+    return first_rows(spark, qualified, 1)
 
 
 # DuckDB statements stating what some of the jobs above return.

@@ -173,19 +173,23 @@ def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwri
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
-def register_catalog_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Register files at ``path`` as an external table ``name`` in the session's catalog.
+def register_catalog_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
+    """Register files at ``path`` as an external table ``name`` in the current database; return its
+    qualified name.
 
     With a Hive metastore configured the table persists across sessions.  An existing external table of
     the same name is re-pointed; a managed table of that name is left alone and reported, because
-    dropping it would delete its data.
+    dropping it would delete its data.  Temporary views of the same name are not touched.
     """
-    if spark.catalog.tableExists(name):
-        table = spark.catalog.getTable(name)
+    db = spark.catalog.currentDatabase()
+    qualified = f"`{db}`.`{name}`"
+    if spark.catalog.tableExists(name, db):
+        table = spark.catalog.getTable(f"{db}.{name}")
         if (table.tableType or "").upper() == "MANAGED":
             raise RuntimeError(f"a managed table named {name} already exists; refusing to replace it")
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source=fmt)
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.catalog.createTable(f"{db}.{name}", path=path, source=fmt)
+    return qualified
 
 
 def first_rows(spark: SparkSession, name: str, n: int = 1) -> DataFrame:
