@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.text import split_words
+from marketlens.session import ROCKSDB_PROVIDER
 from marketlens.streaming.sinks import latest_per_key, read_batches, write_batch, write_snapshot
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def interval_start(time: str, interval: str) -> Column:
     """Start of the fixed ``interval`` (e.g. '2 seconds', aligned to the epoch) holding ``time``."""

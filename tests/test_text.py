@@ -209,3 +209,19 @@ def test_classifier_fits_training_rows_and_reloads_identically(spark, sf001):
 def test_scoring_without_a_saved_model_fails_clearly(spark, scratch, sf001):
     with pytest.raises(FileNotFoundError):
         xj.score_reviews(spark, xj._reviews(spark, sf001), f"{scratch}/nothing-here")
+
+
+def test_reloaded_model_scores_equal_the_fitted_model(spark, sf001, scratch):
+    from marketlens.operators import models as M
+
+    reviews = xj._reviews(spark, sf001)
+    pipeline = M.text_pipeline()
+    model = pipeline.fit(xj.labelled_reviews(reviews).select("text", "label"))
+    M.save_pipeline(pipeline, model, f"{scratch}/unfitted", f"{scratch}/fitted")
+    todo = xj.unlabelled_reviews(reviews).select("review_id", "text")
+    fresh = {r.review_id: (r.probability, r.prediction) for r in M.positive_probability(model.transform(todo)).collect()}
+    loaded = {r.review_id: (r.probability, r.prediction) for r in xj.score_reviews(spark, reviews, f"{scratch}/fitted").collect()}
+    assert fresh == loaded and len(fresh) > 0
+    from pyspark.ml import Pipeline
+
+    assert len(Pipeline.load(f"{scratch}/unfitted").getStages()) == 3
