@@ -129,6 +129,21 @@ def start_append_table(
     return w.start()
 
 
+def start_sink(
+    stream: DataFrame,
+    output_mode: str,
+    fmt: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    **options: str,
+) -> StreamingQuery:
+    """Start any built-in sink (``console`` while developing, ``kafka``, ``parquet``, ...) with a checkpoint.
+
+    ``output_mode`` is ``append`` for record streams, ``complete`` or ``update`` for aggregates.
+    """
+    return _writer(stream, checkpoint, trigger).outputMode(output_mode).format(fmt).options(**options).start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query to consume what is available, then stop it; a failed query raises."""
     if query.isActive:
