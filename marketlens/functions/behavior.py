@@ -60,7 +60,8 @@ def as_date(day: str | dt.date) -> dt.date:
 
 
 def _midnight(day: dt.date) -> Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    # From text straight to a zone-less timestamp, so the session time zone never shifts the bound.
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def day_range(

@@ -186,3 +186,14 @@ def test_training_split_share(spark, sf001):
     share = sum(r.is_test for r in rows) / n
     se = (0.1 * 0.9 / n) ** 0.5
     assert abs(share - 0.1) <= 3 * se
+
+
+def test_day_ranges_do_not_depend_on_the_session_time_zone(spark, sf001):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        con = duck(sf001)
+        for _, job, sql in [ORACLE_JOBS[0], ORACLE_JOBS[2], ORACLE_JOBS[11], ORACLE_JOBS[15], ORACLE_JOBS[18]]:
+            assert_same_rows(job(spark, sf001), con, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
