@@ -17,7 +17,7 @@ from marketlens.plans import text_jobs as xj
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, signed, written out for checking bucket numbers."""
+    """MurmurHash3 x86 32-bit (signed result), written out in Python to check bucket numbers."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed & mask
     n = len(data)
