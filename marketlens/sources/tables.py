@@ -168,8 +168,8 @@ def write_csv(
     writer.csv(path)
 
 
-def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
-    """Write one line per row holding ``column``; by default replace the previous run's output."""
+def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
+    """Write one line per row holding ``column``; ``mode="overwrite"`` replaces an earlier output."""
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
