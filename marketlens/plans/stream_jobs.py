@@ -17,7 +17,7 @@ from marketlens.functions.json import parse_records_permissive, parse_records_st
 from marketlens.functions.text import split_words
 from marketlens.operators import asof as AS
 from marketlens.operators import lookup as LK
-from marketlens.sources.kafka import decoded, in_topics, message_records, message_values
+from marketlens.sources.kafka import decoded, in_topics, message_records, message_values, read_kafka
 from marketlens.sources.streams import table_stream
 from marketlens.sources.tables import read_parquet, read_table, write_parquet, write_text_lines
 from marketlens.streaming import queries as Q
@@ -114,21 +114,36 @@ def line_stream_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, out, "seq bigint, arrived timestamp_ntz, value string, hour timestamp_ntz")
 
 
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Session setting naming the Kafka brokers; when set, message jobs subscribe to the live topics.
+KAFKA_BROKERS_CONF = "marketlens.kafka.bootstrap.servers"
+
+
+def _messages(
+    spark: SparkSession, tables_dir: str, topics: str = "", starting_offsets: str = "earliest"
+) -> DataFrame:
+    """Message records: from the brokers named in the session when set, else the landed message log.
+
+    Kafka delivers ``timestamp`` with a time zone; it is cast to the zone-less type the log uses.
+    """
+    brokers = spark.conf.get(KAFKA_BROKERS_CONF, None)
+    if brokers:
+        live = read_kafka(spark, brokers, topics, starting_offsets)
+        return live.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
     return table_stream(spark, tables_dir, "kafka_messages")
 
 
 def kafka_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of topic 'search-text' from the earliest offset, value as text, appended to a table."""
     out, ck = _dirs(spark, "kafka_replay")
-    Q.run_to_end(Q.start_append_table(message_values(_messages(spark, tables_dir), "search-text"), out, ck))
+    Q.run_to_end(Q.start_append_table(message_values(_messages(spark, tables_dir, "search-text"), "search-text"), out, ck))
     return read_parquet(spark, out, "partition int, offset bigint, value string")
 
 
 def kafka_subscribe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the topics 'user-keys,search-text' with key and value as text, in two-second batches."""
     out, ck = _dirs(spark, "kafka_subscribe")
-    records = message_records(_messages(spark, tables_dir), "user-keys,search-text")
+    topics = "user-keys,search-text"
+    records = message_records(_messages(spark, tables_dir, topics, "latest"), topics)
     Q.run_to_end(Q.start_append_table(records, out, ck, trigger={"processingTime": "2 seconds"}))
     return read_parquet(spark, out, "topic string, partition int, offset bigint, key string, value string")
 
@@ -137,7 +152,7 @@ def kafka_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per two-second interval of message time over topic 'search-text'."""
     out, ck = _dirs(spark, "kafka_word_count")
     texts = (
-        _messages(spark, tables_dir)
+        _messages(spark, tables_dir, "search-text")
         .where(in_topics("search-text"))
         .select(decoded("value").alias("value"), F.col("timestamp"))
         .where(F.col("value").isNotNull())
@@ -154,7 +169,7 @@ def kafka_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kafka_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per word field of the JSON messages of topic 'app-events', tolerating bad ones."""
     out, ck = _dirs(spark, "kafka_json_count")
-    values = _messages(spark, tables_dir).where(in_topics("app-events")).select(decoded("value").alias("value"))
+    values = _messages(spark, tables_dir, "app-events").where(in_topics("app-events")).select(decoded("value").alias("value"))
     records = parse_records_permissive(values)
     Q.run_to_end(Q.start_complete_table(records.groupBy("word").count(), out, ck))
     return read_parquet(spark, out, "word string, count bigint")
@@ -162,7 +177,7 @@ def kafka_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _user_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        _messages(spark, tables_dir)
+        _messages(spark, tables_dir, "user-keys")
         .where(in_topics("user-keys"))
         .select("partition", "offset", decoded("value").alias("row_key"), "timestamp")
     )

@@ -265,3 +265,15 @@ def test_streamed_side_tags_equal_the_batch_tags(spark, scratch):
     got = {r.seq: r.tag for r in read_batches(spark, f"{scratch}/tags").collect()}
     want = {m["seq"]: f"{m['value']}----{sum(1 for s in side if s['arrived'] <= m['arrived'])}" for m in main}
     assert got == want
+
+
+def test_message_jobs_switch_to_the_brokers_when_configured(spark, sf0001):
+    from marketlens.plans import stream_jobs as sj
+
+    spark.conf.set(sj.KAFKA_BROKERS_CONF, "broker-1:9092")
+    try:
+        with pytest.raises(Exception, match="(?i)kafka"):
+            sj._messages(spark, sf0001, "search-text", "earliest")
+    finally:
+        spark.conf.unset(sj.KAFKA_BROKERS_CONF)
+    assert "offset" in sj._messages(spark, sf0001).columns
