@@ -197,3 +197,12 @@ def test_day_ranges_do_not_depend_on_the_session_time_zone(spark, sf001):
             assert_same_rows(job(spark, sf001), con, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_purchase_model_errors_are_the_held_out_positives(spark, sf001):
+    training = {tuple(r) for r in duck(sf001).execute(tj.TRAINING_SET_SQL).fetchall()}
+    split = tj.training_split_job(spark, sf001)
+    held_out_positives = {tuple(r[:7]) for r in split.where("is_test AND label = 1").collect()}
+    wrong = tj.purchase_model_job(spark, sf001).collect()
+    assert {tuple(r[:7]) for r in wrong} == held_out_positives
+    assert all(r.prediction == 0.0 for r in wrong) and held_out_positives <= training
