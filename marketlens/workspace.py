@@ -13,11 +13,17 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs, taken from the session's ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    """The shared folder for job outputs, taken from the session's ``spark.checkpoint.dir``.
+
+    Read through the session's configuration first (which also works for remote sessions), then from
+    the SparkContext's checkpoint folder when one was set in code.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a remote session has no SparkContext
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach "
