@@ -277,3 +277,33 @@ def test_message_jobs_switch_to_the_brokers_when_configured(spark, sf0001):
     finally:
         spark.conf.unset(sj.KAFKA_BROKERS_CONF)
     assert "offset" in sj._messages(spark, sf0001).columns
+
+
+def test_text_files_stream_into_running_counts_and_a_text_sink(spark, scratch):
+    from marketlens.sources.streams import line_stream
+
+    src = f"{scratch}/lines"
+    os.makedirs(src)
+    with open(f"{src}/a.txt", "w") as f:
+        f.write("a b a\n\n")
+    time.sleep(0.05)
+    with open(f"{src}/b.txt", "w") as f:
+        f.write("b  c\n")
+    words = line_stream(spark, src, 1).select(F.explode(split_words("value")).alias("value"))
+    Q.run_to_end(Q.start_complete_table(words.groupBy("value").count(), f"{scratch}/counts", f"{scratch}/ck1"))
+    assert {r.value: r["count"] for r in spark.read.parquet(f"{scratch}/counts").collect()} == {
+        "a": 2,
+        "b": 2,
+        "c": 1,
+        "": 2,
+    }
+    Q.run_to_end(Q.start_append_table(line_stream(spark, src), f"{scratch}/text", f"{scratch}/ck2", fmt="text"))
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/text").collect()) == ["", "a b a", "b  c"]
+
+
+def test_generic_sink_with_checkpoint(spark, scratch):
+    src = f"{scratch}/in"
+    _land(src, "a.parquet", _lines(0, ["x", "y"], 0), LINE_ARROW)
+    q = Q.start_sink(parquet_stream(spark, src, LINE_SCHEMA), "append", "parquet", f"{scratch}/ck", path=f"{scratch}/out")
+    Q.run_to_end(q)
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
