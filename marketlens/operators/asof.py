@@ -35,11 +35,18 @@ def _numeric(df: DataFrame, order: str) -> Column:
 
 
 def count_at_or_before(
-    main: DataFrame, side: DataFrame, order: str = "arrived", buckets: int = 64, out: str = "n"
+    main: DataFrame,
+    side: DataFrame,
+    order: str = "arrived",
+    buckets: int = 64,
+    out: str = "n",
+    materialize: bool = True,
 ) -> DataFrame:
     """``main`` with ``out`` = number of ``side`` rows whose ``order`` is <= the main row's.
 
     A side row at the same instant as a main row counts as earlier; repeated side rows count each time.
+    ``materialize=False`` skips the checkpoint of the reduced instants (for small inputs such as one
+    micro-batch, where recomputing them is cheaper than writing them).
     """
     side_n = side.groupBy(order).agg(F.count(F.lit(1)).alias("_n")).select(
         order, F.lit(0).alias("_kind"), "_n"
@@ -49,7 +56,8 @@ def count_at_or_before(
     events = events.withColumn("_t", _numeric(events, order).cast("double"))
     # The instants feed three passes (quantiles, range totals, running sums); a reliable checkpoint in
     # the shared checkpoint folder computes them once and cuts the lineage a retried task would replay.
-    events = events.checkpoint(eager=True)
+    if materialize:
+        events = events.checkpoint(eager=True)
 
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(events.approxQuantile("_t", probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
@@ -74,9 +82,16 @@ def count_at_or_before(
     return main.join(counted, order, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
 
 
-def tag_asof(main: DataFrame, side: DataFrame, order: str = "arrived", key: str = "seq", value: str = "value") -> DataFrame:
+def tag_asof(
+    main: DataFrame,
+    side: DataFrame,
+    order: str = "arrived",
+    key: str = "seq",
+    value: str = "value",
+    materialize: bool = True,
+) -> DataFrame:
     """(key, tag) with tag = value + '----' + side rows at or before the main row."""
-    counted = count_at_or_before(main, side, order)
+    counted = count_at_or_before(main, side, order, materialize=materialize)
     return counted.select(key, tag_with_count(value, "n").alias("tag"))
 
 

@@ -43,6 +43,7 @@ def start_main_tagging(
             if "PATH_NOT_FOUND" not in str(e):
                 raise
             side = spark.createDataFrame([], side_schema)
-        return tag_asof(batch, side, order, key, value)
+        # One micro-batch is small: recompute its instants rather than checkpoint them every batch.
+        return tag_asof(batch, side, order, key, value, materialize=False)
 
     return start_per_batch(main, compute, out_path, checkpoint, trigger)
