@@ -100,3 +100,10 @@ def training_split(training: DataFrame, seed: int = 12345, test_fraction: float
     """Every training row with ``is_test``, a reproducible ~``test_fraction`` hold-out flag."""
     return training.withColumn("is_test", holdout_flag(training.columns, seed, test_fraction))
 
+
+
+def random_holdout(training: DataFrame, seed: int = 12345, test_fraction: float = 0.1) -> tuple[DataFrame, DataFrame]:
+    """(train, test) by ``randomSplit``: random per row, but the assignment can change when the input's
+    partitioning changes; prefer :func:`training_split` when reruns must hold out the same rows."""
+    train, test = training.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    return train, test

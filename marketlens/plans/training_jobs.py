@@ -94,14 +94,20 @@ def training_set_by_pair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.training_set_by_pair(_events(spark, tables_dir))
 
 
-def purchase_model(training: DataFrame, seed: int = 12345, test_fraction: float = 0.1) -> DataFrame:
+def purchase_model(
+    training: DataFrame, seed: int = 12345, test_fraction: float = 0.1, split: str = "hash"
+) -> DataFrame:
     """Fit the purchase classifier on the kept rows and return the held-out rows it gets wrong.
 
-    The hold-out is the reproducible hash split, so a retried task or a rerun holds out the same rows.
+    ``split="hash"`` (default) holds out rows by a hash of their values and the seed, so a retried task
+    or a rerun holds out the same rows; ``split="random"`` uses ``randomSplit`` with the seed.
     """
-    split = TR.training_split(training, seed, test_fraction)
-    train = split.where(~F.col("is_test")).drop("is_test")
-    test = split.where(F.col("is_test")).drop("is_test")
+    if split == "random":
+        train, test = TR.random_holdout(training, seed, test_fraction)
+    else:
+        flagged = TR.training_split(training, seed, test_fraction)
+        train = flagged.where(~F.col("is_test")).drop("is_test")
+        test = flagged.where(F.col("is_test")).drop("is_test")
     model = M.purchase_pipeline().fit(train)
     scored = model.transform(test)
     return M.misclassified(scored).select(*training.columns, "prediction")

@@ -206,3 +206,12 @@ def test_purchase_model_errors_are_the_held_out_positives(spark, sf001):
     wrong = tj.purchase_model_job(spark, sf001).collect()
     assert {tuple(r[:7]) for r in wrong} == held_out_positives
     assert all(r.prediction == 0.0 for r in wrong) and held_out_positives <= training
+
+
+def test_purchase_model_with_a_random_split(spark, sf001):
+    from marketlens.plans.training_jobs import purchase_model
+
+    training = TR.training_set(bj._events(spark, sf001))
+    rows = {tuple(r) for r in training.collect()}
+    for r in purchase_model(training, split="random").collect():
+        assert tuple(r[:7]) in rows and r.prediction != r.label
