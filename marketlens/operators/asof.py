@@ -72,7 +72,8 @@ def count_at_or_before(
             F.sum("_tot").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_before"),
     )
-    within = Window.partitionBy("_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    # Order on the original column (exact for any type); the double ``_t`` only places instants in ranges.
+    within = Window.partitionBy("_b").orderBy(order, "_kind").rowsBetween(Window.unboundedPreceding, 0)
     counted = (
         ranged.withColumn("_local", F.sum("_n").over(within))
         .where(F.col("_kind") == 1)

@@ -307,3 +307,11 @@ def test_generic_sink_with_checkpoint(spark, scratch):
     q = Q.start_sink(parquet_stream(spark, src, LINE_SCHEMA), "append", "parquet", f"{scratch}/ck", path=f"{scratch}/out")
     Q.run_to_end(q)
     assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_asof_counts_on_large_integer_order_values(spark):
+    base = (1 << 60) + 1
+    main = spark.createDataFrame([(1, "a", base + 1), (2, "b", base + 3)], "seq long, value string, o long")
+    side = spark.createDataFrame([(9, "s", base), (8, "s", base + 2), (7, "s", base + 3)], "seq long, value string, o long")
+    got = {r.seq: r.n for r in AS.count_at_or_before(main, side, "o", buckets=1).collect()}
+    assert got == {1: 1, 2: 3}
