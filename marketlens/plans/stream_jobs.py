@@ -21,7 +21,7 @@ from marketlens.sources.kafka import decoded, in_topics, message_records, messag
 from marketlens.sources.streams import table_stream
 from marketlens.sources.tables import read_parquet, read_table, write_parquet, write_text_lines
 from marketlens.streaming import queries as Q
-from marketlens.streaming.sinks import read_batches
+from marketlens.streaming.sinks import read_batches, read_stored
 from marketlens.plans.text_jobs import json_records_sql
 from marketlens.workspace import new_run_dir
 
@@ -83,7 +83,7 @@ def running_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "running_word_count")
     words = table_stream(spark, tables_dir, "query_lines").select(F.explode(split_words("value")).alias("value"))
     Q.run_to_end(Q.start_complete_table(words.groupBy("value").count(), out, ck))
-    return read_parquet(spark, out, "value string, count bigint")
+    return read_stored(spark, out, "value string, count bigint")
 
 
 def running_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def running_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "running_json_count")
     records = parse_records_strict(table_stream(spark, tables_dir, "json_lines"))
     Q.run_to_end(Q.start_complete_table(records.groupBy("word").count(), out, ck))
-    return read_parquet(spark, out, "word string, count bigint")
+    return read_stored(spark, out, "word string, count bigint")
 
 
 def running_user_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def line_stream_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "hour", F.date_trunc("hour", F.col("arrived")).cast("timestamp_ntz")
     )
     Q.run_to_end(Q.start_append_table(lines, out, ck, ["hour"]))
-    return read_parquet(spark, out, "seq bigint, arrived timestamp_ntz, value string, hour timestamp_ntz")
+    return read_stored(spark, out, "seq bigint, arrived timestamp_ntz, value string, hour timestamp_ntz")
 
 
 # Session setting naming the Kafka brokers; when set, message jobs subscribe to the live topics.
@@ -136,7 +136,7 @@ def kafka_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of topic 'search-text' from the earliest offset, value as text, appended to a table."""
     out, ck = _dirs(spark, "kafka_replay")
     Q.run_to_end(Q.start_append_table(message_values(_messages(spark, tables_dir, "search-text"), "search-text"), out, ck))
-    return read_parquet(spark, out, "partition int, offset bigint, value string")
+    return read_stored(spark, out, "partition int, offset bigint, value string")
 
 
 def kafka_subscribe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def kafka_subscribe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     topics = "user-keys,search-text"
     records = message_records(_messages(spark, tables_dir, topics, "latest"), topics)
     Q.run_to_end(Q.start_append_table(records, out, ck, trigger={"processingTime": "2 seconds"}))
-    return read_parquet(spark, out, "topic string, partition int, offset bigint, key string, value string")
+    return read_stored(spark, out, "topic string, partition int, offset bigint, key string, value string")
 
 
 def kafka_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def kafka_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     values = _messages(spark, tables_dir, "app-events").where(in_topics("app-events")).select(decoded("value").alias("value"))
     records = parse_records_permissive(values)
     Q.run_to_end(Q.start_complete_table(records.groupBy("word").count(), out, ck))
-    return read_parquet(spark, out, "word string, count bigint")
+    return read_stored(spark, out, "word string, count bigint")
 
 
 def _user_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,11 +22,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All stored batches with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema + ", batch_id bigint")
-    return reader.parquet(path)
+    """All stored batches with their ``batch_id``; empty when no batch has been stored yet."""
+    full = None if schema is None else schema + ", batch_id bigint"
+    return read_stored(spark, path, full)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A Parquet result table written by a streaming query; empty (with ``schema``) when the query has
+    not written anything yet, e.g. because its source was empty."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except Exception as e:
+        if schema is not None and "PATH_NOT_FOUND" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

@@ -315,3 +315,12 @@ def test_asof_counts_on_large_integer_order_values(spark):
     side = spark.createDataFrame([(9, "s", base), (8, "s", base + 2), (7, "s", base + 3)], "seq long, value string, o long")
     got = {r.seq: r.n for r in AS.count_at_or_before(main, side, "o", buckets=1).collect()}
     assert got == {1: 1, 2: 3}
+
+
+def test_stream_jobs_on_empty_tables_return_empty_results(spark, scratch):
+    from marketlens.plans import stream_jobs as sj
+
+    _land(scratch, "query_lines.parquet", [], LINE_ARROW)
+    _land(scratch, "json_lines.parquet", [], LINE_ARROW)
+    for job in (sj.batch_word_count_job, sj.batch_sql_word_count_job, sj.running_word_count_job, sj.line_stream_archive_job, sj.batch_json_word_count_job):
+        assert job(spark, scratch).count() == 0
