@@ -50,12 +50,21 @@ def pearson_matrix(df: DataFrame, features: str = "features", dimension: int | N
     return pearson_rows(kept, [F.col(features).getItem(k) for k in range(d)])
 
 
-def spearman_matrix(spark: SparkSession, df: DataFrame, features: str = "features") -> DataFrame:
+def spearman_matrix(
+    spark: SparkSession, df: DataFrame, features: str = "features", dimension: int | None = None
+) -> DataFrame:
     """Spearman rank correlation between every pair of components; NaN (constant component) becomes null.
 
-    The ranking is distributed; only the d x d matrix reaches the driver, which turns it into rows.
+    The ranking is distributed; only the d x d matrix reaches the driver, which turns it into rows.  With
+    no rows the matrix has 1.0 on the diagonal and nulls elsewhere when ``dimension`` is known, and no
+    rows otherwise.
     """
-    vectors = df.where(F.col(features).isNotNull()).select(array_to_vector(features).alias("v"))
+    kept = df.where(F.col(features).isNotNull())
+    if kept.isEmpty():
+        d = dimension or 0
+        cells = [(i, j, 1.0 if i == j else None) for i in range(d) for j in range(d)]
+        return spark.createDataFrame(cells, "i int, j int, value double")
+    vectors = kept.select(array_to_vector(features).alias("v"))
     matrix = Correlation.corr(vectors, "v", "spearman").first()[0].toArray()
     d = matrix.shape[0]
     rows = []

@@ -61,6 +61,8 @@ def hashed_tfidf(
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features).transform(
         tokenize(reviews.select(key, text), text)
     )
+    if tf.isEmpty():
+        return tf.sparkSession.createDataFrame([], f"{key} {reviews.schema[key].dataType.simpleString()}, bucket int, weight double")
     weighted = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
     return (
         weighted.select(

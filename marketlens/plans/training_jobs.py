@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.behavior import MEASURES
 from marketlens.operators import behavior as B
@@ -108,6 +109,11 @@ def purchase_model(
         flagged = TR.training_split(training, seed, test_fraction)
         train = flagged.where(~F.col("is_test")).drop("is_test")
         test = flagged.where(F.col("is_test")).drop("is_test")
+    if train.isEmpty():
+        if test.isEmpty():
+            schema = T.StructType([*training.schema.fields, T.StructField("prediction", T.DoubleType())])
+            return training.sparkSession.createDataFrame([], schema)
+        raise ValueError("no training rows left to fit the purchase model on")
     model = M.purchase_pipeline().fit(train)
     scored = model.transform(test)
     return M.misclassified(scored).select(*training.columns, "prediction")
