@@ -183,7 +183,7 @@ def register_catalog_table(spark: SparkSession, name: str, path: str, fmt: str =
     """
     db = spark.catalog.currentDatabase()
     qualified = f"`{db}`.`{name}`"
-    if spark.catalog.tableExists(name, db):
+    if spark.catalog.tableExists(f"{db}.{name}"):
         table = spark.catalog.getTable(f"{db}.{name}")
         if (table.tableType or "").upper() == "MANAGED":
             raise RuntimeError(f"a managed table named {name} already exists; refusing to replace it")
