@@ -324,3 +324,24 @@ def test_stream_jobs_on_empty_tables_return_empty_results(spark, scratch):
     _land(scratch, "json_lines.parquet", [], LINE_ARROW)
     for job in (sj.batch_word_count_job, sj.batch_sql_word_count_job, sj.running_word_count_job, sj.line_stream_archive_job, sj.batch_json_word_count_job):
         assert job(spark, scratch).count() == 0
+
+
+def test_indexed_lookup_equals_the_plain_lookup(spark, sf001, scratch):
+    import contextlib
+    import io
+
+    from marketlens.sources.tables import read_table
+
+    cells = read_table(spark, sf001, "profile_cells")
+    msgs = read_table(spark, sf001, "kafka_messages").where(F.col("topic") == "user-keys")
+    keys = msgs.select("partition", "offset", F.col("value").cast("string").alias("row_key"))
+    LK.write_cell_index(cells, f"{scratch}/index", buckets=32)
+    indexed = {(r.partition, r.offset): r.result for r in LK.lookup_indexed(keys, f"{scratch}/index", 32).collect()}
+    plain = {(r.partition, r.offset): r.result for r in LK.lookup(keys, cells).collect()}
+    assert indexed == plain
+    one_key = keys.where(F.col("row_key").isNotNull()).first().row_key
+    few = keys.where(F.col("row_key") == one_key)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        LK.lookup_indexed(few, f"{scratch}/index", 32).explain("formatted")
+    assert "PartitionFilters: [isnotnull(key_bucket" in buf.getvalue()
