@@ -78,7 +78,9 @@ def hashed_tfidf(
     )
 
 
-def term_tfidf(reviews: DataFrame, key: str = "review_id", text: str = "text") -> DataFrame:
+def term_tfidf(
+    reviews: DataFrame, key: str = "review_id", text: str = "text", materialize: bool = True
+) -> DataFrame:
     """Exact per-term TF-IDF without hashing: ``tf * ln((m + 1) / (df + 1))`` per (document, term).
 
     Term frequencies are one aggregate over (document, term); document frequencies a second aggregate
@@ -93,6 +95,10 @@ def term_tfidf(reviews: DataFrame, key: str = "review_id", text: str = "text") -
         .groupBy(key, "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
+    # Both the document frequencies and the final join read the term frequencies; a reliable
+    # checkpoint tokenises the text once instead of once per branch.
+    if materialize:
+        tf = tf.checkpoint(eager=True)
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     return tf.join(df_, "term").select(
         key,
