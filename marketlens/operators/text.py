@@ -51,7 +51,11 @@ def hashed_term_counts(
 
 
 def hashed_tfidf(
-    reviews: DataFrame, num_features: int = 20, key: str = "review_id", text: str = "text"
+    reviews: DataFrame,
+    num_features: int = 20,
+    key: str = "review_id",
+    text: str = "text",
+    materialize: bool = True,
 ) -> DataFrame:
     """Per document and bucket with tf > 0: ``tf * ln((m + 1) / (df + 1))``, m the document count.
 
@@ -63,6 +67,10 @@ def hashed_tfidf(
     )
     if tf.isEmpty():
         return tf.sparkSession.createDataFrame([], f"{key} {reviews.schema[key].dataType.simpleString()}, bucket int, weight double")
+    # IDF.fit and the transform both read the count vectors; checkpointing them tokenises the text once.
+    tf = tf.select(key, "tf")
+    if materialize:
+        tf = tf.checkpoint(eager=True)
     weighted = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
     return (
         weighted.select(
