@@ -42,3 +42,14 @@ def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
     """Set runtime SQL settings on an existing session."""
     for k, v in conf.items():
         spark.conf.set(k, v)
+
+
+def launch_conf() -> dict[str, str]:
+    """Settings that must be given when the application starts (``spark-submit --conf`` or the
+    session builder), not at runtime.
+
+    Checkpoints written by the jobs (reduced instants of the as-of count, term frequencies) are
+    removed once nothing references them.  ``spark.checkpoint.dir`` itself must also be set here, to a
+    folder every executor can reach.
+    """
+    return {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
