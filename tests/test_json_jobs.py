@@ -34,8 +34,8 @@ def records_of(line: str | None) -> list[tuple]:
         return [(0, None, None)]
     if isinstance(o, dict):
         return [(0, _text(o.get("id")), _text(o.get("word")))]
-    if isinstance(o, list) and all(isinstance(e, dict) for e in o):
-        return [(i, _text(e.get("id")), _text(e.get("word"))) for i, e in enumerate(o)]
+    if isinstance(o, list) and all(e is None or isinstance(e, dict) for e in o):
+        return [(i, _text((e or {}).get("id")), _text((e or {}).get("word"))) for i, e in enumerate(o)]
     return [(0, None, None)]
 
 

@@ -81,6 +81,9 @@ JSON_LINES = [
     (7, '{"id":"7","word":"tr'),
     (8, '  {"word":"p "}  '),
     (9, '{"word":"\\u00e9","x":1}'),
+    (10, '[{"word":"z"},null]'),
+    (11, '[{"word":"z"},1]'),
+    (12, "[]"),
 ]
 
 
@@ -97,6 +100,9 @@ def test_permissive_json_records(spark):
         (7, 0, None, None),
         (8, 0, None, "p "),
         (9, 0, None, "é"),
+        (10, 0, None, "z"),
+        (10, 1, None, None),
+        (11, 0, None, None),
     ]
 
 
@@ -225,3 +231,17 @@ def test_reloaded_model_scores_equal_the_fitted_model(spark, sf001, scratch):
     from pyspark.ml import Pipeline
 
     assert len(Pipeline.load(f"{scratch}/unfitted").getStages()) == 3
+
+
+def test_json_statement_agrees_with_the_parser_on_odd_lines(spark, scratch):
+    import duckdb
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    pq.write_table(
+        pa.table({"seq": [r[0] for r in JSON_LINES], "value": [r[1] for r in JSON_LINES]}), f"{scratch}/json_lines.parquet"
+    )
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW json_lines AS SELECT * FROM read_parquet('{scratch}/json_lines.parquet')")
+    df = spark.createDataFrame(JSON_LINES, "seq long, value string")
+    assert_same_rows(parse_records_permissive(df, keep=["seq"]), con, xj.JSON_PERMISSIVE_PARSE_SQL)
