@@ -27,9 +27,12 @@ def training_set(
     label_day: str | dt.date = LABEL_DAY,
     buy_code: int = 4,
     codes: dict[str, int] | None = None,
+    max_label: bool = False,
 ) -> DataFrame:
     """Feature-period rows (days in [start, label_day)) labelled with the pair's label-day outcome.
 
+    With ``max_label=True`` a pair labelled both ways keeps only its label-1 rows (one label per row).
+
     Each feature row carries its action's weight in one measure.  A pair gets label 1 if it was bought on
     the label day and label 0 if it had any other label-day action; both can hold, giving the row twice.
     A pair with no label-day row gets 0.  Result rows are distinct.
@@ -48,6 +51,8 @@ def training_set(
         )
         .distinct()
     )
+    if max_label:
+        labels = labels.groupBy("user_id", "item_id").agg(F.max("label").alias("label"))
     return features.join(labels, ["user_id", "item_id"], "left").select(
         "user_id", "item_id", *MEASURES, F.coalesce(F.col("label"), F.lit(0)).alias("label")
     )

@@ -215,3 +215,16 @@ def test_purchase_model_with_a_random_split(spark, sf001):
     rows = {tuple(r) for r in training.collect()}
     for r in purchase_model(training, split="random").collect():
         assert tuple(r[:7]) in rows and r.prediction != r.label
+
+
+def test_training_set_with_one_label_per_pair(log):
+    got = sorted(tuple(r) for r in TR.training_set(log, max_label=True).collect())
+    assert got == sorted(
+        [
+            (1, 10, 0, 0, 0, 1, 1),
+            (1, 10, 0, 3, 0, 0, 1),
+            (2, 11, 0, 0, 2, 0, 0),
+            (3, 40, 0, 0, 0, 0, 0),
+            (3, 40, 0, 0, 0, 1, 0),
+        ]
+    )
