@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # 4 buy, 3 cart ("car" in the measure names), 2 favourite, 1 browse.
 DEFAULT_CODES: dict[str, int] = {"is_buy": 4, "is_car": 3, "is_favor": 2, "is_browse": 1}
 
+# The mapping with favourite and cart swapped (3 favourite, 2 cart), for logs coded that way.
+SWAPPED_CODES: dict[str, int] = {"is_buy": 4, "is_car": 2, "is_favor": 3, "is_browse": 1}
+
 # Weights a training row gets for each action: the action code itself.
 DEFAULT_WEIGHTS: dict[str, int] = {"is_buy": 4, "is_car": 3, "is_favor": 2, "is_browse": 1}
 

@@ -228,3 +228,11 @@ def test_training_set_with_one_label_per_pair(log):
             (3, 40, 0, 0, 0, 1, 0),
         ]
     )
+
+
+def test_code_mapping_is_a_parameter(log):
+    from marketlens.functions.behavior import SWAPPED_CODES
+
+    default = {r.user_id: tuple(r[1:]) for r in B.user_profile(log).collect()}
+    swapped = {r.user_id: tuple(r[1:]) for r in B.user_profile(log, SWAPPED_CODES).collect()}
+    assert default[2] == (1, 0, 2, 1) and swapped[2] == (1, 2, 0, 1)
