@@ -21,6 +21,7 @@ def _t(s: str) -> dt.datetime:
 
 @pytest.fixture(scope="module")
 def log(spark):
+    # A made-up behaviour log, including deliberately odd rows.
     rows = [
         (1, 10, 1, None, 100, _t("2014-11-18 09")),
         (1, 10, 1, None, 100, _t("2014-11-19 09")),

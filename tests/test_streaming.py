@@ -161,6 +161,7 @@ def test_archive_lands_each_line_once_across_restarts(spark, scratch):
 
 
 def test_strict_running_count_stops_on_a_bad_line(spark, scratch):
+    # "bad" is a deliberately malformed line made up for the test.
     src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     _land(src, "a.parquet", _lines(0, ['{"id":"1","word":"w"}', "bad"], 0), LINE_ARROW)
     records = parse_records_strict(parquet_stream(spark, src, LINE_SCHEMA))

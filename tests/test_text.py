@@ -71,6 +71,7 @@ def test_split_basket_keeps_case_and_drops_repeats(spark):
     assert got == ["P1", "p1", "", "P2"]
 
 
+# Made-up lines for the test, several of them deliberately malformed.
 JSON_LINES = [
     (1, '{"id":"1","word":"aa"}'),
     (2, '{"id":2,"word":7}'),
