@@ -227,12 +227,13 @@ def latest_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def broadcast_side_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each main record with the number of side records that arrived no later than it.
 
-    The tags are written as a text table (one line per main record, replacing the previous run) next to
-    a keyed Parquet copy, which is returned.
+    The tags are written as a text table (one line per main record) next to a keyed Parquet copy, which
+    is returned; each run writes a fresh folder of the work root.  ``write_text_lines`` with
+    ``mode="overwrite"`` replaces an earlier output when a fixed path is used instead.
     """
     base = new_run_dir(spark, "broadcast_side_tag")
     tags = AS.tag_asof(read_table(spark, tables_dir, "main_feed"), read_table(spark, tables_dir, "side_feed"))
-    write_parquet(tags, f"{base}/tags", mode="overwrite")
+    write_parquet(tags, f"{base}/tags")
     landed = read_parquet(spark, f"{base}/tags", "seq bigint, tag string")
     write_text_lines(landed, "tag", f"{base}/text", mode="overwrite")
     return landed
