@@ -237,3 +237,47 @@ def test_code_mapping_is_a_parameter(log):
     default = {r.user_id: tuple(r[1:]) for r in B.user_profile(log).collect()}
     swapped = {r.user_id: tuple(r[1:]) for r in B.user_profile(log, SWAPPED_CODES).collect()}
     assert default[2] == (1, 0, 2, 1) and swapped[2] == (1, 2, 0, 1)
+
+
+@pytest.fixture(scope="module")
+def plain_log(spark):
+    # A made-up ten-row log: an idle category (300), an uncatalogued one (400), a null code, and a pair
+    # with both labels on the label day.
+    rows = [
+        (1, 10, 1, None, 100, _t("2014-11-18 09")),
+        (1, 10, 1, None, 100, _t("2014-11-19 09")),
+        (1, 10, 3, None, 100, _t("2014-11-19 10")),
+        (1, 10, 1, None, 100, _t("2014-11-20 08")),
+        (1, 10, 4, None, 100, _t("2014-11-20 09")),
+        (2, 11, 2, None, 100, _t("2014-11-19 23")),
+        (2, 20, 4, None, 200, _t("2014-11-28 23")),
+        (2, 20, 1, None, 200, _t("2014-11-29 00")),
+        (3, 40, 1, None, 400, _t("2014-11-19 12")),
+        (3, 40, None, None, 400, _t("2014-11-19 13")),
+    ]
+    items = spark.createDataFrame(
+        [(10, None, 100), (11, None, 100), (20, None, 200), (30, None, 300)],
+        "item_id bigint, item_geohash string, item_category bigint",
+    )
+    return spark.createDataFrame(rows, SCHEMA), items
+
+
+def test_profile_fixture(plain_log):
+    log, items = plain_log
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(B.user_profile(log)) == [(1, 1, 1, 0, 3), (2, 1, 0, 1, 1), (3, 0, 0, 0, 1)]
+    assert rows(B.item_profile(log)) == [(10, 1, 1, 0, 3), (11, 0, 0, 1, 0), (20, 1, 0, 0, 1), (40, 0, 0, 0, 1)]
+    assert rows(B.category_profile(log)) == [(100, 1, 1, 1, 3), (200, 1, 0, 0, 1), (400, 0, 0, 0, 1)]
+    assert rows(B.user_category_profile(log)) == [
+        (100, 1, 1, 1, 0, 3),
+        (100, 2, 0, 0, 1, 0),
+        (200, 2, 1, 0, 0, 1),
+        (400, 3, 0, 0, 0, 1),
+    ]
+    features = sorted((tuple(r) for r in B.category_features(items, log).collect()), key=repr)
+    assert features == sorted(
+        [(100, 2, 1, 1, 1, 0, 2), (100, 2, 2, 0, 0, 1, 0), (200, 1, 2, 1, 0, 0, 0), (300, 1, None, None, None, None, None)],
+        key=repr,
+    )

@@ -175,6 +175,10 @@ def test_tfidf_on_sample_sentences(spark):
     )
     got = {(r[0], r[1]): round(r[2], 4) for r in X.hashed_tfidf(docs, 20).collect()}
     assert {b: w for (d, b), w in got.items() if d == 0} == {6: 0.2877, 8: 0.6931, 13: 0.2877, 16: 0.5754}
+    assert {b: w for (d, b), w in got.items() if d == 1} == {
+        0: 0.6931, 2: 0.6931, 7: 1.3863, 13: 0.2877, 15: 0.6931, 16: 0.2877,
+    }
+    assert {b: w for (d, b), w in got.items() if d == 2} == {3: 0.6931, 4: 0.6931, 6: 0.2877, 11: 0.6931, 19: 0.6931}
 
 
 def test_classifier_sample_predictions(spark, scratch):
