@@ -6,6 +6,8 @@ what it wrote, read back from storage, so the result is what a downstream job wo
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,8 @@ PROFILE_SCHEMA = (
 )
 CSV_TIME_FORMAT = "yyyy-MM-dd HH"
 
+log = logging.getLogger(__name__)
+
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "behavior_log")
@@ -128,6 +132,13 @@ def behavior_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the behaviour log: valid rows by day, invalid rows quarantined; both read back."""
     base = new_run_dir(spark, "behavior_ingest")
     report = I.ingest_behavior(spark, table_path(tables_dir, "behavior_log"), f"{base}/landed")
+    log.info(
+        "behaviour log landed: %d valid rows at %s, %d quarantined at %s",
+        report.valid_rows,
+        report.valid_path,
+        report.invalid_rows,
+        report.quarantine_path,
+    )
     return I.read_ingested(spark, report)
 
 

@@ -74,3 +74,11 @@ def test_ingest_splits_every_row_once(spark, sf001):
     source = read_table(spark, sf001, "behavior_log").count()
     counts = {r.valid: r["count"] for r in landed.groupBy("valid").count().collect()}
     assert sum(counts.values()) == source and counts.get(False, 0) > 0
+
+
+def test_ingest_reports_its_counts(spark, sf0001, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="marketlens.plans.training_jobs"):
+        tj.behavior_ingest_job(spark, sf0001)
+    assert any("valid rows" in m and "quarantined" in m for m in caplog.messages)
