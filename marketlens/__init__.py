@@ -8,6 +8,8 @@ The package is a set of functions that take and return Spark DataFrames:
 * ``sources``    table readers and writers (Parquet, CSV, catalog tables, Kafka, file streams)
 * ``streaming``  Structured Streaming jobs (per-batch and running counts, lookups, archives)
 * ``plans``      end-to-end jobs over a folder of tables, one function per job
+* ``session``    cluster settings the jobs are planned for; ``workspace`` where jobs write; ``cli`` a
+  command-line runner
 """
 
 __version__ = "0.1.0"
