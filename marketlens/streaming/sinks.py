@@ -50,3 +50,33 @@ def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id")
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_row"))
     return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in cols])
 
+
+
+def compact_updates(spark: SparkSession, log_path: str, keys: list[str], schema: str, snapshot_path: str) -> int:
+    """Fold an update log into a snapshot: the newest row per key, tagged with the last batch id folded.
+
+    Returns that batch id.  The log is left in place; readers combine the snapshot with the batches
+    after it (see :func:`current_from_snapshot`), so a long-running query's current table no longer
+    needs every batch ever written.
+    """
+    log = read_batches(spark, log_path, schema)
+    bound = log.agg(F.max("batch_id")).first()[0]
+    if bound is None:
+        bound = -1
+    folded = latest_per_key(log.where(F.col("batch_id") <= bound), keys).withColumn(
+        "batch_id", F.lit(int(bound)).cast("bigint")
+    )
+    folded.write.mode("errorifexists").parquet(snapshot_path)
+    return int(bound)
+
+
+def current_from_snapshot(
+    spark: SparkSession, log_path: str, snapshot_path: str, keys: list[str], schema: str
+) -> DataFrame:
+    """The newest row per key from a snapshot and the log batches written after it."""
+    snapshot = read_stored(spark, snapshot_path, schema + ", batch_id bigint")
+    bound = snapshot.agg(F.max("batch_id")).first()[0]
+    later = read_batches(spark, log_path, schema)
+    if bound is not None:
+        later = later.where(F.col("batch_id") > F.lit(int(bound)))
+    return latest_per_key(snapshot.unionByName(later), keys)

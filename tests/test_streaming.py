@@ -346,3 +346,16 @@ def test_indexed_lookup_equals_the_plain_lookup(spark, sf001, scratch):
     with contextlib.redirect_stdout(buf):
         LK.lookup_indexed(few, f"{scratch}/index", 32).explain("formatted")
     assert "PartitionFilters: [isnotnull(key_bucket" in buf.getvalue()
+
+
+def test_compacted_update_log_gives_the_same_current_table(spark, scratch):
+    from marketlens.streaming.sinks import compact_updates, current_from_snapshot, latest_per_key
+
+    schema = "user_id bigint, n bigint"
+    write_batch(spark.createDataFrame([(1, 1), (2, 5)], schema), f"{scratch}/log", 0)
+    write_batch(spark.createDataFrame([(1, 3)], schema), f"{scratch}/log", 1)
+    assert compact_updates(spark, f"{scratch}/log", ["user_id"], schema, f"{scratch}/snap") == 1
+    write_batch(spark.createDataFrame([(2, 7), (3, 1)], schema), f"{scratch}/log", 2)
+    got = {tuple(r) for r in current_from_snapshot(spark, f"{scratch}/log", f"{scratch}/snap", ["user_id"], schema).collect()}
+    full = {tuple(r) for r in latest_per_key(read_batches(spark, f"{scratch}/log", schema), ["user_id"]).collect()}
+    assert got == full == {(1, 3), (2, 7), (3, 1)}
