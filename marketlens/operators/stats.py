@@ -35,12 +35,16 @@ def pearson_rows(df: DataFrame, columns: list[Column], names: list | None = None
         ok = si.isNotNull() & sj.isNotNull() & (si != 0) & (sj != 0)
         return F.when(ok, F.col(f"c{a}_{b}") / (si * sj))
 
-    cells = [
-        F.struct(F.lit(names[i]).alias("i"), F.lit(names[j]).alias("j"), value(i, j).alias("value"))
-        for i in range(d)
-        for j in range(d)
-    ]
-    return stats.select(F.explode(F.array(*cells)).alias("cell")).select("cell.i", "cell.j", "cell.value")
+    # The d x d values as one array; (i, j) follow from each value's position, which keeps the unfolding
+    # a single simple generator instead of d x d struct expressions.
+    values = F.array(*[value(i, j) for i in range(d) for j in range(d)])
+    labels = F.array(*[F.lit(n) for n in names])
+    cells = stats.select(F.posexplode(values).alias("_p", "value"))
+    return cells.select(
+        labels.getItem((F.col("_p") / F.lit(d)).cast("int")).alias("i"),
+        labels.getItem(F.col("_p") % F.lit(d)).alias("j"),
+        "value",
+    )
 
 
 def pearson_matrix(df: DataFrame, features: str = "features", dimension: int | None = None) -> DataFrame:
