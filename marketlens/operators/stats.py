@@ -41,8 +41,8 @@ def pearson_rows(df: DataFrame, columns: list[Column], names: list | None = None
     labels = F.array(*[F.lit(n) for n in names])
     cells = stats.select(F.posexplode(values).alias("_p", "value"))
     return cells.select(
-        labels.getItem((F.col("_p") / F.lit(d)).cast("int")).alias("i"),
-        labels.getItem(F.col("_p") % F.lit(d)).alias("j"),
+        labels[(F.col("_p") / F.lit(d)).cast("int")].alias("i"),
+        labels[F.col("_p") % F.lit(d)].alias("j"),
         "value",
     )
 
