@@ -38,7 +38,8 @@ def hashed_term_counts(
     """Per document and hash bucket with at least one token: the token count in that bucket.
 
     The hashing runs per document inside the scan's stage (no shuffle); the count vector is expanded and
-    its zero buckets filtered in generated code.
+    its zero buckets filtered in generated code.  The expansion costs O(num_features) per document,
+    which is small for hundreds or thousands of buckets but not for the 2^18 default of ``HashingTF``.
     """
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features).transform(
         tokenize(reviews.select(key, text), text)
