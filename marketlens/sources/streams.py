@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.sources.tables import SCHEMAS
+from marketlens.sources.tables import SCHEMAS, table_path
 
 
 def table_stream(
@@ -17,11 +17,15 @@ def table_stream(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read table ``name`` (``<dir>/<name>.parquet`` and any later files of that name) as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Read table ``name`` of a tables folder as a stream.
+
+    The glob ``<dir>/<name>.parquet*`` matches the table whether it is one file or a folder of part
+    files; files added to the folder later arrive in later micro-batches.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{table_path(tables_dir, name)}*")
 
 
 def parquet_stream(
