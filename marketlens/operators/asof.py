@@ -51,7 +51,11 @@ def count_at_or_before(
     side_n = side.groupBy(order).agg(F.count(F.lit(1)).alias("_n")).select(
         order, F.lit(0).alias("_kind"), "_n"
     )
-    main_t = main.select(order).distinct().select(order, F.lit(1).alias("_kind"), F.lit(0).cast("bigint").alias("_n"))
+    main_t = (
+        main.select(order)
+        .distinct()
+        .select(order, F.lit(1).alias("_kind"), F.lit(0).cast("bigint").alias("_n"))
+    )
     events = side_n.unionByName(main_t).where(F.col(order).isNotNull())
     events = events.withColumn("_t", _numeric(events, order).cast("double"))
     # The instants feed three passes (quantiles, range totals, running sums); a reliable checkpoint in

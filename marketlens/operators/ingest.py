@@ -100,7 +100,11 @@ def read_ingested(spark: SparkSession, report: IngestReport) -> DataFrame:
     """Both landed tables as one frame: the six columns, ``day`` and ``valid``."""
     cols = [f.name for f in BEHAVIOR_SCHEMA.fields]
     parts = []
-    for path, flag, n in ((report.valid_path, True, report.valid_rows), (report.quarantine_path, False, report.invalid_rows)):
+    tables = (
+        (report.valid_path, True, report.valid_rows),
+        (report.quarantine_path, False, report.invalid_rows),
+    )
+    for path, flag, n in tables:
         if n:
             parts.append(spark.read.schema(_LANDED).parquet(path).select(*cols, "day", F.lit(flag).alias("valid")))
     if not parts:

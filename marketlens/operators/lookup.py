@@ -144,10 +144,8 @@ def lookup_indexed(
     as a partition filter, so the scan reads only those partitions of the index.
     """
     spark = keys.sparkSession
-    needed = [
-        r[0]
-        for r in keys.where(F.col(key).isNotNull()).select(key_bucket(F.col(key), buckets).alias("b")).distinct().collect()
-    ]
+    present = keys.where(F.col(key).isNotNull()).select(key_bucket(F.col(key), buckets).alias("b")).distinct()
+    needed = [r[0] for r in present.collect()]
     index = (
         spark.read.schema(INDEX_SCHEMA)
         .parquet(index_path)

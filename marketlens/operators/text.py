@@ -67,7 +67,8 @@ def hashed_tfidf(
         tokenize(reviews.select(key, text), text)
     )
     if tf.isEmpty():
-        return tf.sparkSession.createDataFrame([], f"{key} {reviews.schema[key].dataType.simpleString()}, bucket int, weight double")
+        key_type = reviews.schema[key].dataType.simpleString()
+        return tf.sparkSession.createDataFrame([], f"{key} {key_type}, bucket int, weight double")
     # IDF.fit and the transform both read the count vectors; checkpointing them tokenises the text once.
     tf = tf.select(key, "tf")
     if materialize:

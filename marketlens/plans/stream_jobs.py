@@ -135,7 +135,8 @@ def _messages(
 def kafka_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of topic 'search-text' from the earliest offset, value as text, appended to a table."""
     out, ck = _dirs(spark, "kafka_replay")
-    Q.run_to_end(Q.start_append_table(message_values(_messages(spark, tables_dir, "search-text"), "search-text"), out, ck))
+    values = message_values(_messages(spark, tables_dir, "search-text"), "search-text")
+    Q.run_to_end(Q.start_append_table(values, out, ck))
     return read_stored(spark, out, "partition int, offset bigint, value string")
 
 
@@ -169,7 +170,11 @@ def kafka_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kafka_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per word field of the JSON messages of topic 'app-events', tolerating bad ones."""
     out, ck = _dirs(spark, "kafka_json_count")
-    values = _messages(spark, tables_dir, "app-events").where(in_topics("app-events")).select(decoded("value").alias("value"))
+    values = (
+        _messages(spark, tables_dir, "app-events")
+        .where(in_topics("app-events"))
+        .select(decoded("value").alias("value"))
+    )
     records = parse_records_permissive(values)
     Q.run_to_end(Q.start_complete_table(records.groupBy("word").count(), out, ck))
     return read_stored(spark, out, "word string, count bigint")

@@ -15,7 +15,9 @@ MB = 1 << 20
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def cluster_conf(input_bytes: int, partition_bytes: int = 256 * MB, max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+def cluster_conf(
+    input_bytes: int, partition_bytes: int = 256 * MB, max_shuffle_partitions: int = 100_000
+) -> dict[str, str]:
     """Settings sized for reading about ``input_bytes`` of Parquet.
 
     Scan splits and the advisory shuffle partition size are ``partition_bytes``; the initial shuffle

@@ -39,7 +39,8 @@ def read_kafka(
     spark: SparkSession, brokers: str, topics: str | list[str], starting_offsets: str = "latest", **extra: str
 ) -> DataFrame:
     """Subscribe to topics as a stream of message records."""
-    return spark.readStream.format("kafka").options(**kafka_options(brokers, topics, starting_offsets, **extra)).load()
+    options = kafka_options(brokers, topics, starting_offsets, **extra)
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def in_topics(topics: str | list[str]) -> Column:

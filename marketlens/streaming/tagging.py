@@ -17,7 +17,9 @@ from marketlens.operators.asof import tag_asof
 from marketlens.streaming.queries import start_append_table, start_per_batch
 
 
-def start_side_landing(side: DataFrame, side_table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_side_landing(
+    side: DataFrame, side_table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append side records to ``side_table``."""
     return start_append_table(side, side_table, checkpoint, trigger=trigger)
 
