@@ -90,28 +90,53 @@ def start_batch_sql(
     return start_per_batch(stream, compute, out_path, checkpoint, trigger)
 
 
+def _start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a stateful query; ``state_partitions`` fixes its number of state partitions.
+
+    A stateful query takes that number from ``spark.sql.shuffle.partitions`` when it first starts and
+    keeps it in its checkpoint, so it is set only around ``start`` and restored afterwards.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_complete_table(
-    aggregated: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
+    aggregated: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregate in complete mode; after each batch the table holds the whole result."""
-    return (
+    writer = (
         _writer(aggregated, checkpoint, trigger)
         .outputMode("complete")
         .foreachBatch(lambda df, _batch_id: write_snapshot(df, out_path))
-        .start()
     )
+    return _start_with_state_partitions(writer, aggregated.sparkSession, state_partitions)
 
 
 def start_update_log(
-    aggregated: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
+    aggregated: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregate in update mode, storing each batch's changed rows under its batch id."""
-    return (
+    writer = (
         _writer(aggregated, checkpoint, trigger)
         .outputMode("update")
         .foreachBatch(lambda df, batch_id: write_batch(df, out_path, batch_id))
-        .start()
     )
+    return _start_with_state_partitions(writer, aggregated.sparkSession, state_partitions)
 
 
 def start_append_table(

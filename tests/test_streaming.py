@@ -359,3 +359,16 @@ def test_compacted_update_log_gives_the_same_current_table(spark, scratch):
     got = {tuple(r) for r in current_from_snapshot(spark, f"{scratch}/log", f"{scratch}/snap", ["user_id"], schema).collect()}
     full = {tuple(r) for r in latest_per_key(read_batches(spark, f"{scratch}/log", schema), ["user_id"]).collect()}
     assert got == full == {(1, 3), (2, 7), (3, 1)}
+
+
+def test_state_partitions_are_set_per_query(spark, scratch):
+    src = f"{scratch}/in"
+    _land(src, "a.parquet", _lines(0, ["a b", "b"], 0), LINE_ARROW)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    words = parquet_stream(spark, src, LINE_SCHEMA).select(F.explode(split_words("value")).alias("value"))
+    q = Q.start_complete_table(words.groupBy("value").count(), f"{scratch}/out", f"{scratch}/ck", state_partitions=3)
+    q.processAllAvailable()
+    partitions = q.lastProgress["stateOperators"][0]["numShufflePartitions"]
+    Q.run_to_end(q)
+    assert partitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
