@@ -179,6 +179,7 @@ def test_lookup_fixture(spark):
     )
     got = {r.offset: r.result for r in LK.lookup(keys, cells).collect()}
     assert got == {0: "new", 1: "new", 2: "00", 3: "", 4: "00", 5: "00", 6: "00"}
+    assert {r.row_key: r.cell_value for r in LK.cell_values(cells).collect()} == {"k1": "new", "k3": ""}
 
 
 def test_lookup_as_of_message_time(spark):
