@@ -250,3 +250,11 @@ def test_json_statement_agrees_with_the_parser_on_odd_lines(spark, scratch):
     con.execute(f"CREATE VIEW json_lines AS SELECT * FROM read_parquet('{scratch}/json_lines.parquet')")
     df = spark.createDataFrame(JSON_LINES, "seq long, value string")
     assert_same_rows(parse_records_permissive(df, keep=["seq"]), con, xj.JSON_PERMISSIVE_PARSE_SQL)
+
+
+def test_strict_parse_fails_even_when_only_counting(spark):
+    df = spark.createDataFrame([(1, '{"id":"1","word":"aa"}'), (2, "bad")], "seq long, value string")
+    with pytest.raises(Exception):
+        parse_records_strict(df, keep=["seq"]).count()
+    with pytest.raises(Exception):
+        parse_records_strict(df, keep=["seq"]).select("seq").count()
