@@ -31,31 +31,38 @@ def training_set(
 ) -> DataFrame:
     """Feature-period rows (days in [start, label_day)) labelled with the pair's label-day outcome.
 
-    With ``max_label=True`` a pair labelled both ways keeps only its label-1 rows (one label per row).
-
     Each feature row carries its action's weight in one measure.  A pair gets label 1 if it was bought on
     the label day and label 0 if it had any other label-day action; both can hold, giving the row twice.
-    A pair with no label-day row gets 0.  Result rows are distinct.
+    A pair with no label-day row gets 0.  Result rows are distinct.  With ``max_label=True`` a pair
+    labelled both ways keeps only its label-1 rows (one label per row).
 
-    Both sides are de-duplicated before the join (feature rows to distinct weight patterns, label rows to
-    distinct (pair, label)), so the join sees at most a few rows per pair however often a user repeated
-    an action, and no final DISTINCT over the joined rows is needed.
+    Both sides are grouped by (user, item) into the sets of their distinct weight patterns (at most one
+    per action code plus the all-zero row) and labels (at most two), with map-side partial aggregation,
+    so repeated actions never reach the shuffle.  Both come out partitioned by (user, item), so the join
+    needs no further shuffle, and exploding the two small sets gives the distinct rows.
     """
-    features = _feature_rows(events, start, label_day, codes).distinct()
+    w = behavior_weights("behavior_type", codes)
+    features = (
+        events.where(day_range("time", start, label_day, "left"))
+        .groupBy("user_id", "item_id")
+        .agg(F.collect_set(F.struct(*[w[m].alias(m) for m in MEASURES])).alias("_weights"))
+    )
+    label = F.when(F.col("behavior_type") == F.lit(buy_code), F.lit(1)).otherwise(F.lit(0))
     labels = (
         events.where(on_day("time", label_day))
-        .select(
-            "user_id",
-            "item_id",
-            F.when(F.col("behavior_type") == F.lit(buy_code), F.lit(1)).otherwise(F.lit(0)).alias("label"),
-        )
-        .distinct()
+        .groupBy("user_id", "item_id")
+        .agg(F.collect_set(label).alias("_labels"))
     )
     if max_label:
-        labels = labels.groupBy("user_id", "item_id").agg(F.max("label").alias("label"))
-    return features.join(labels, ["user_id", "item_id"], "left").select(
-        "user_id", "item_id", *MEASURES, F.coalesce(F.col("label"), F.lit(0)).alias("label")
-    )
+        labels = labels.select("user_id", "item_id", F.array(F.array_max("_labels")).alias("_labels"))
+    joined = features.join(labels, ["user_id", "item_id"], "left")
+    rows = joined.select(
+        "user_id",
+        "item_id",
+        F.explode("_weights").alias("_w"),
+        F.coalesce(F.col("_labels"), F.array(F.lit(0))).alias("_labels"),
+    ).select("user_id", "item_id", "_w", F.explode("_labels").alias("label"))
+    return rows.select("user_id", "item_id", *[F.col("_w").getField(m).alias(m) for m in MEASURES], "label")
 
 
 def training_set_by_pair(
