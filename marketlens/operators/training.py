@@ -100,11 +100,12 @@ def positive_examples(training: DataFrame) -> DataFrame:
 def holdout_flag(columns: list[str], seed: int = 12345, test_fraction: float = 0.1):
     """A boolean column: True for about ``test_fraction`` of rows, decided by the row's values and the seed.
 
-    The 64-bit xxHash of the seed and the values is mapped onto [0, 1); equal rows always land on the
-    same side, and the answer does not depend on partitioning, file order or retries.
+    The MD5 digest of ``seed|value|value|...`` (values as text) is read as a fraction of 2^32 from its
+    first eight hex digits; equal rows always land on the same side, the answer does not depend on
+    partitioning, file order or retries, and any SQL engine with ``md5`` can recompute it.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
-    unit = F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
+    text = F.concat_ws("|", F.lit(str(seed)), *[F.col(c).cast("string") for c in columns])
+    unit = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / float(1 << 32)
     return unit < F.lit(test_fraction)
 
 

@@ -175,6 +175,14 @@ FROM f LEFT JOIN l ON f.user_id = l.user_id AND f.item_id = l.item_id
 
 POSITIVE_EXAMPLES_SQL = f"SELECT * FROM ({TRAINING_SET_SQL}) WHERE label = 1"
 
+TRAINING_SPLIT_SQL = f"""
+SELECT *,
+       ('0x' || substr(md5(concat_ws('|', '12345', user_id::VARCHAR, item_id::VARCHAR, is_buy::VARCHAR,
+                                     is_car::VARCHAR, is_favor::VARCHAR, is_browse::VARCHAR, label::VARCHAR)),
+                       1, 8))::UBIGINT / 4294967296.0 < 0.1 AS is_test
+FROM ({TRAINING_SET_SQL})
+"""
+
 TRAINING_SET_BY_PAIR_SQL = """
 WITH f AS (
   SELECT user_id, item_id,

@@ -123,6 +123,7 @@ ORACLE_JOBS = [
     ("training_set", tj.training_set_job, tj.TRAINING_SET_SQL),
     ("positive_examples", tj.positive_examples_job, tj.POSITIVE_EXAMPLES_SQL),
     ("training_set_by_pair", tj.training_set_by_pair_job, tj.TRAINING_SET_BY_PAIR_SQL),
+    ("training_split", tj.training_split_job, tj.TRAINING_SPLIT_SQL),
     ("behavior_ingest", tj.behavior_ingest_job, tj.INGEST_SQL),
     ("behavior_csv_roundtrip", tj.behavior_csv_roundtrip_job, tj.CSV_ROUNDTRIP_SQL),
 ]
@@ -194,7 +195,7 @@ def test_day_ranges_do_not_depend_on_the_session_time_zone(spark, sf001):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         con = duck(sf001)
-        for _, job, sql in [ORACLE_JOBS[0], ORACLE_JOBS[2], ORACLE_JOBS[11], ORACLE_JOBS[15], ORACLE_JOBS[18]]:
+        for _, job, sql in [ORACLE_JOBS[i] for i in (0, 2, 11, 15, 18, 19)]:
             assert_same_rows(job(spark, sf001), con, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
