@@ -133,6 +133,8 @@ def test_strict_job_fails_over_the_record_stream(spark, sf001):
         ("line_tokens", xj.line_tokens_job, xj.LINE_TOKENS_SQL),
         ("review_tokens", xj.review_tokens_job, xj.REVIEW_TOKENS_SQL),
         ("term_tfidf", xj.term_tfidf_job, xj.TERM_TFIDF_SQL),
+        ("hashed_term_counts", xj.hashed_term_counts_job, xj.HASHED_TERM_COUNTS_SQL),
+        ("tfidf", xj.tfidf_job, xj.TFIDF_SQL),
     ],
 )
 def test_text_job_matches_duckdb(spark, sf001, name, job, sql):
