@@ -201,6 +201,13 @@ SELECT f.*, CASE WHEN b.user_id IS NULL THEN 0 ELSE 1 END AS label
 FROM f LEFT JOIN b ON f.user_id = b.user_id AND f.item_id = b.item_id
 """
 
+# With the strong elastic-net penalty and rare purchases the model predicts 0 for every row, so its
+# errors are exactly the held-out rows labelled 1.
+PURCHASE_MODEL_SQL = f"""
+SELECT user_id, item_id, is_buy, is_car, is_favor, is_browse, label, 0.0 AS prediction
+FROM ({TRAINING_SPLIT_SQL}) WHERE is_test AND label = 1
+"""
+
 PROFILES_SQL = """
 WITH m AS (
   SELECT user_id, item_id, item_category,

@@ -124,6 +124,7 @@ ORACLE_JOBS = [
     ("positive_examples", tj.positive_examples_job, tj.POSITIVE_EXAMPLES_SQL),
     ("training_set_by_pair", tj.training_set_by_pair_job, tj.TRAINING_SET_BY_PAIR_SQL),
     ("training_split", tj.training_split_job, tj.TRAINING_SPLIT_SQL),
+    ("purchase_model", tj.purchase_model_job, tj.PURCHASE_MODEL_SQL),
     ("behavior_ingest", tj.behavior_ingest_job, tj.INGEST_SQL),
     ("behavior_csv_roundtrip", tj.behavior_csv_roundtrip_job, tj.CSV_ROUNDTRIP_SQL),
 ]
@@ -195,7 +196,7 @@ def test_day_ranges_do_not_depend_on_the_session_time_zone(spark, sf001):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         con = duck(sf001)
-        for _, job, sql in [ORACLE_JOBS[i] for i in (0, 2, 11, 15, 18, 19)]:
+        for _, job, sql in [ORACLE_JOBS[i] for i in (0, 2, 11, 15, 18, 20)]:
             assert_same_rows(job(spark, sf001), con, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
