@@ -260,3 +260,18 @@ def test_strict_parse_fails_even_when_only_counting(spark):
         parse_records_strict(df, keep=["seq"]).count()
     with pytest.raises(Exception):
         parse_records_strict(df, keep=["seq"]).select("seq").count()
+
+
+def test_sql_murmur3_matches_python_on_random_text():
+    import random
+
+    import duckdb
+
+    rng = random.Random(5)
+    alphabet = "abcXYZ019 .,!éßñöΩ中文🙂"
+    words = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 13))) for _ in range(300)]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE w (i INTEGER, token VARCHAR)")
+    con.executemany("INSERT INTO w VALUES (?, ?)", list(enumerate(words)))
+    got = dict(con.execute(f"WITH {xj.murmur3_sql('SELECT i, token FROM w', 'token')} SELECT i, mm_hash FROM mm").fetchall())
+    assert all(got[i] == murmur3_32(w.encode("utf-8")) for i, w in enumerate(words))
