@@ -1,7 +1,8 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit marketlens/cli.py <job> <tables_dir> <out_path> [--mode errorifexists|overwrite]
+    python -m marketlens.cli <job> <tables_dir> <out_path> [--mode errorifexists|overwrite]
     python -m marketlens.cli --list
+    PYTHONPATH=<repository> spark-submit marketlens/cli.py <job> <tables_dir> <out_path>
 
 Jobs are the ``*_job`` functions of the ``plans`` modules, named without the suffix.
 """
