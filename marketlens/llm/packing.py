@@ -120,7 +120,9 @@ def packed_documents(docs: DataFrame, tokenizer: str, length: int = 2048) -> Dat
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     pieces = token_pieces(docs, tokenizer, length)
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(landed(pieces, "pieces"), length)
+    return pack(landed(pieces, "pieces"), length).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed_sequences_job(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
