@@ -56,34 +56,47 @@ def pair_digests(text: bytes) -> np.ndarray:
 
 
 def shared_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``marks`` for documents with a pair of chunks that another document has too.
+    """``doc_id``, ``marks`` and ``cuts`` for documents with a pair of chunks that another document has too.
 
-    A mark is the pair's number in the document and the smallest ``doc_id`` that has it.
+    A mark is the pair's number in the document and the smallest ``doc_id`` that has it.  ``cuts`` gives
+    for each chunk the bytes from the last chunk's start, its own bytes, and its words.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = pa.struct([("step", pa.int32()), ("size", pa.int32()), ("words", pa.int32())])
         for batch in batches:
-            found = [pair_digests(t.as_py()) for t in batch["text"].cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["doc_id", "pairs"])
+            texts = [t.as_py() for t in batch["text"].cast(pa.binary())]
+            found = [chunks(t) for t in texts]
+            steps = [np.diff(s, prepend=0) for s, _, _ in found], [e - s for s, e, _ in found], [np.diff(w) for _, _, w in found]
+            ends = np.cumsum([0] + [len(s) for s, _, _ in found])
+            flat = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int32)) for x in steps], fields=list(cut))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([pair_digests(t) for t in texts], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
+                ["doc_id", "pairs", "cuts"],
+            )
 
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
-    pairs = landed(texts.mapInArrow(digest, "doc_id long, pairs array<long>"), "chunks")
-    pairs = pairs.select("doc_id", F.posexplode("pairs").alias("place", "pair"))
+    kind = "doc_id long, pairs array<long>, cuts array<struct<step:int,size:int,words:int>>"
+    found = landed(texts.mapInArrow(digest, kind), "chunks")
+    pairs = found.select("doc_id", F.posexplode("pairs").alias("place", "pair"))
     owners = pairs.groupBy("pair").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    return (
+    marks = (
         pairs.join(owners.drop("last"), "pair")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "owner"))).alias("marks"))
     )
+    return marks.join(found.select("doc_id", "cuts").dropDuplicates(["doc_id"]), "doc_id")
 
 
-def passages(text: str, marks: list) -> list[tuple[int, int, int, int]]:
+def passages(cuts: list, marks: list) -> list[tuple[int, int, int, int]]:
     """Start and end in bytes, number of words and owner of the shared passages of one text.
 
     Marks in a row are one shared stretch, and count if it is long enough; each part of it with another
     owner is a passage.
     """
-    starts, ends, words = chunks(text.encode())
+    step, size, count = (np.array([c[k] for c in cuts], np.int64) for k in ("step", "size", "words"))
+    starts, words = np.cumsum(step), np.append(0, np.cumsum(count))
+    ends = starts + size
     place, owner = (np.array([m[k] for m in marks], np.int64) for k in ("place", "owner"))
     gap = np.diff(place, prepend=-9) != 1
     stretch = np.cumsum(gap) - 1
@@ -106,36 +119,34 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     one document are none; rows that share a ``doc_id`` count as one document.  Null and empty texts
     have no passages.  Passages can lose some words at either end, up to the next cuts.
     """
-    marked = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null").join(shared_chunks(docs), "doc_id")
-
     def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [(r.doc_id, a, b - a, n, owner, owner != r.doc_id) for r in rows.itertuples() for a, b, n, owner in passages(r.text, r.marks)]
+            found = [(r.doc_id, a, b - a, n, owner, owner != r.doc_id) for r in rows.itertuples() for a, b, n, owner in passages(r.cuts, r.marks)]
             yield pd.DataFrame(found, columns=["doc_id", "start", "length", "n_words", "kept_in", "removed"])
 
-    return marked.mapInPandas(spans, "doc_id long, start long, length long, n_words long, kept_in long, removed boolean")
+    return shared_chunks(docs).mapInPandas(spans, "doc_id long, start long, length long, n_words long, kept_in long, removed boolean")
 
 
 def without_shared_passages(docs: DataFrame) -> DataFrame:
     """All documents, with passages that an earlier document has cut from their ``text``."""
 
     @F.pandas_udf("string")
-    def rest(doc_id: pd.Series, text: pd.Series, marks: pd.Series) -> pd.Series:
-        def cut(doc: int, text: str | None, marks) -> str | None:
+    def rest(doc_id: pd.Series, text: pd.Series, marks: pd.Series, cuts: pd.Series) -> pd.Series:
+        def cut(doc: int, text: str | None, marks, cuts) -> str | None:
             if text is None or marks is None:
                 return text
             raw, at, kept = text.encode(), 0, []
-            for start, end, _, owner in passages(text, marks):
+            for start, end, _, owner in passages(cuts, marks):
                 if owner != doc and end > at:
                     kept.append(raw[at : max(at, start)])
                     at = end
             return b"".join([*kept, raw[at:]]).decode()
 
-        return pd.Series([cut(*row) for row in zip(doc_id, text, marks, strict=True)], dtype=object)
+        return pd.Series([cut(*row) for row in zip(doc_id, text, marks, cuts, strict=True)], dtype=object)
 
-    marks = shared_chunks(docs).select(F.col("doc_id").alias("_id"), F.col("marks").alias("_marks"))
+    marks = shared_chunks(docs).select(F.col("doc_id").alias("_id"), F.col("marks").alias("_marks"), F.col("cuts").alias("_cuts"))
     joined = docs.join(marks, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", rest("doc_id", "text", "_marks")).drop("_id", "_marks")
+    return joined.withColumn("text", rest("doc_id", "text", "_marks", "_cuts")).drop("_id", "_marks", "_cuts")
 
 
 def shared_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
