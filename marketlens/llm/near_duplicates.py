@@ -114,20 +114,39 @@ def candidate_groups(texts: DataFrame, similarity: float) -> DataFrame:
     """``a`` and ``root`` for texts that may have partners: every pair of similar texts has one root.
 
     Texts that share a prefix are linked if their sketches agree about as often as similar texts' do.
+    The same texts often meet in several trees, and are looked at once then.
     """
     least = similarity - 4 * (similarity * (1 - similarity) / SKETCH) ** 0.5
 
+    def bytes_of(sketches: pd.Series) -> np.ndarray:
+        return np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), SKETCH)
+
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["id"].to_numpy()
-        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(ids), SKETCH)
+        ids, sketch = rows["id"].to_numpy(), bytes_of(rows["sketch"])
         root = linked_parts(ids, lambda i, rest: (sketch[rest] == sketch[i]).mean(1) >= least)
         return pd.DataFrame({"a": ids, "b": root})[root < ids]
 
+    @F.pandas_udf("boolean")
+    def alike(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series((bytes_of(one) == bytes_of(other)).mean(1) >= least)
+
     met = texts.select("id", F.explode("prefixes").alias("prefix"))
-    shared = met.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    met = met.join(shared, "prefix").join(texts.select("id", "sketch"), "id")
-    edges = tiles(met, "prefix").groupBy("prefix", "low", "high").applyInPandas(link, "a long, b long")
-    return connected_components(edges)
+    shared = met.groupBy("prefix").agg(
+        F.count("*").alias("n"), F.max("id").alias("a"), F.min("id").alias("b"), F.bit_xor(F.xxhash64("id")).alias("members")
+    )
+    shared = shared.where("n > 1").groupBy("n", "a", "b", "members").agg(F.min("prefix").alias("prefix"))
+    shared = landed(shared, "prefixes")
+    sketches = texts.select("id", "sketch")
+    pairs = (
+        shared.where("n = 2")
+        .join(sketches.toDF("a", "one"), "a")
+        .join(sketches.toDF("b", "other"), "b")
+        .where(alike("one", "other"))
+        .select("a", "b")
+    )
+    crowds = met.join(shared.where("n > 2").select("prefix"), "prefix").join(sketches, "id")
+    edges = tiles(crowds, "prefix").groupBy("prefix", "low", "high").applyInPandas(link, "a long, b long")
+    return connected_components(pairs.union(edges))
 
 
 def exact_links(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
