@@ -21,7 +21,8 @@ def pearson_rows(df: DataFrame, columns: list[Column], names: list | None = None
     """
     d = len(columns)
     names = list(range(d)) if names is None else list(names)
-    aggs = [F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(columns)]
+    # Rounding can leave a constant column with a small deviation, so its extremes tell.
+    aggs = [F.when(F.min(c) < F.max(c), F.stddev_samp(c)).alias(f"s{i}") for i, c in enumerate(columns)]
     aggs += [
         F.covar_samp(columns[i], columns[j]).alias(f"c{i}_{j}") for i in range(d) for j in range(i + 1, d)
     ]
@@ -32,8 +33,7 @@ def pearson_rows(df: DataFrame, columns: list[Column], names: list | None = None
             return F.lit(1.0)
         a, b = min(i, j), max(i, j)
         si, sj = F.col(f"s{a}"), F.col(f"s{b}")
-        ok = si.isNotNull() & sj.isNotNull() & (si != 0) & (sj != 0)
-        return F.when(ok, F.col(f"c{a}_{b}") / (si * sj))
+        return F.when((si != 0) & (sj != 0), F.col(f"c{a}_{b}") / (si * sj))
 
     # The d x d values as one array; (i, j) follow from each value's position, which keeps the unfolding
     # a single simple generator instead of d x d struct expressions.

@@ -37,16 +37,15 @@ def hashed_term_counts(
 ) -> DataFrame:
     """Per document and hash bucket with at least one token: the token count in that bucket.
 
-    The hashing runs per document inside the scan's stage (no shuffle); the count vector is expanded and
-    its zero buckets filtered in generated code.  The expansion costs O(num_features) per document,
-    which is small for hundreds or thousands of buckets but not for the 2^18 default of ``HashingTF``.
+    The hashing runs per document inside the scan's stage (no shuffle), and only the buckets that the
+    sparse count vector holds become rows.
     """
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features).transform(
         tokenize(reviews.select(key, text), text)
     )
     return (
-        tf.select(key, F.posexplode(vector_to_array(F.col("tf"))).alias("bucket", "tf"))
-        .where(F.col("tf") > 0)
+        tf.select(key, F.unwrap_udt("tf").alias("tf"))
+        .select(key, F.inline(F.arrays_zip("tf.indices", "tf.values")).alias("bucket", "tf"))
         .select(key, F.col("bucket").cast("int"), F.col("tf").cast("bigint"))
     )
 

@@ -15,16 +15,14 @@ MB = 1 << 20
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def cluster_conf(
-    input_bytes: int, partition_bytes: int = 256 * MB, max_shuffle_partitions: int = 100_000
-) -> dict[str, str]:
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 * MB) -> dict[str, str]:
     """Settings sized for reading about ``input_bytes`` of Parquet.
 
     Scan splits and the advisory shuffle partition size are ``partition_bytes``; the initial shuffle
-    partition count covers the whole input at that size (capped) and adaptive execution coalesces it to
+    partition count covers the whole input at that size and adaptive execution coalesces it to
     what the actual shuffle volume needs.
     """
-    shuffle_partitions = max(200, min(max_shuffle_partitions, input_bytes // partition_bytes + 1))
+    shuffle_partitions = max(200, input_bytes // partition_bytes + 1)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
