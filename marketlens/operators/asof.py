@@ -1,88 +1,33 @@
 """As-of counts: for each main row, how many side rows came at or before it.
 
-A single running sum over all rows would run in one task.  Instead:
-
 1. Side rows are reduced to (instant, rows at that instant) and main rows to their distinct instants,
    so a burst at one instant becomes one row.
-2. Approximate quantiles of the instants (one pass; ``buckets`` values reach the driver) cut the time
-   axis into ``buckets`` ranges of similar size; ``Bucketizer`` assigns each instant its range.
-3. Side totals per range (one row per range) give each range the count of side rows before it.
-4. Within a range a running sum, ordered by instant with side rows first on ties, counts the rest.
-5. Main rows get their count back by an equi-join on the instant.
-
-Every step is deterministic, so a lost task recomputes the same answer, and no task holds more than
-its range of distinct instants.  The reduced instants are checkpointed once (``spark.checkpoint.dir``)
-and read by the three passes that need them.
+2. A running sum over sorted ranges of instants, side rows first on ties, counts the side rows so far.
+3. Main rows get their count back by an equi-join on the instant.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.functions.text import tag_with_count
+from marketlens.operators.running import running_sum
 
 
-def _numeric(df: DataFrame, order: str) -> Column:
-    dtype = df.schema[order].dataType
-    if isinstance(dtype, (T.TimestampNTZType,)):
-        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{order}`)")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(F.col(order))
-    return F.col(order).cast("long")
-
-
-def count_at_or_before(
-    main: DataFrame,
-    side: DataFrame,
-    order: str = "arrived",
-    buckets: int = 64,
-    out: str = "n",
-    materialize: bool = True,
-) -> DataFrame:
+def count_at_or_before(main: DataFrame, side: DataFrame, order: str = "arrived", out: str = "n") -> DataFrame:
     """``main`` with ``out`` = number of ``side`` rows whose ``order`` is <= the main row's.
 
     A side row at the same instant as a main row counts as earlier; repeated side rows count each time.
-    ``materialize=False`` skips the checkpoint of the reduced instants (for small inputs such as one
-    micro-batch, where recomputing them is cheaper than writing them).
+    A main row without an instant gets 0.
     """
-    side_n = side.groupBy(order).agg(F.count(F.lit(1)).alias("_n")).select(
-        order, F.lit(0).alias("_kind"), "_n"
-    )
-    main_t = (
-        main.select(order)
-        .distinct()
-        .select(order, F.lit(1).alias("_kind"), F.lit(0).cast("bigint").alias("_n"))
-    )
-    events = side_n.unionByName(main_t).where(F.col(order).isNotNull())
-    events = events.withColumn("_t", _numeric(events, order).cast("double"))
-    # The instants feed three passes (quantiles, range totals, running sums); a reliable checkpoint in
-    # the shared checkpoint folder computes them once and cuts the lineage a retried task would replay.
-    if materialize:
-        events = events.checkpoint(eager=True)
-
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(events.approxQuantile("_t", probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
-    # Bucketizer needs at least one inner split; any value will do when there is a single range.
-    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="_t", outputCol="_b").transform(events)
-
-    totals = ranged.groupBy("_b").agg(F.sum("_n").alias("_tot"))
-    before = totals.select(
-        "_b",
-        F.coalesce(
-            F.sum("_tot").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-    )
-    # Order on the original column (exact for any type); the double ``_t`` only places instants in ranges.
-    within = Window.partitionBy("_b").orderBy(order, "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    side_n = side.groupBy(order).agg(F.count(F.lit(1)).alias("_n")).select(order, F.lit(0).alias("_kind"), "_n")
+    main_t = main.select(order).distinct().select(order, F.lit(1).alias("_kind"), F.lit(0).cast("bigint").alias("_n"))
+    instants = side_n.unionByName(main_t).where(F.col(order).isNotNull())
     counted = (
-        ranged.withColumn("_local", F.sum("_n").over(within))
+        running_sum(instants, "_n", [order, "_kind"], "_so_far")
         .where(F.col("_kind") == 1)
-        .join(F.broadcast(before), "_b")
-        .select(order, (F.col("_local") + F.col("_before")).cast("bigint").alias(out))
+        .select(order, F.col("_so_far").cast("bigint").alias(out))
     )
     return main.join(counted, order, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
 
@@ -93,10 +38,9 @@ def tag_asof(
     order: str = "arrived",
     key: str = "seq",
     value: str = "value",
-    materialize: bool = True,
 ) -> DataFrame:
     """(key, tag) with tag = value + '----' + side rows at or before the main row."""
-    counted = count_at_or_before(main, side, order, materialize=materialize)
+    counted = count_at_or_before(main, side, order)
     return counted.select(key, tag_with_count(value, "n").alias("tag"))
 
 

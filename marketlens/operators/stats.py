@@ -2,17 +2,17 @@
 
 Pearson is one aggregate pass of sample covariances and standard deviations (partial aggregation per
 task, so it costs one small row per task regardless of the row count); the d x d result is then unfolded
-into rows by an ``explode`` inside the same plan.  Spearman uses MLlib, which ranks each component with
-a distributed sort and averages ties.
+into rows by an ``explode`` inside the same plan.  Spearman is the same over ranks.  Each component's
+values are counted before they are ranked, so a tie is one row however many rows share it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.running import running_sum
+
 
 def pearson_rows(df: DataFrame, columns: list[Column], names: list | None = None) -> DataFrame:
     """Sample Pearson correlation of every ordered pair of ``columns`` as rows (i, j, value).
@@ -54,26 +54,32 @@ def pearson_matrix(df: DataFrame, features: str = "features", dimension: int | N
     return pearson_rows(kept, [F.col(features).getItem(k) for k in range(d)])
 
 
-def spearman_matrix(
-    spark: SparkSession, df: DataFrame, features: str = "features", dimension: int | None = None
-) -> DataFrame:
-    """Spearman rank correlation between every pair of components; NaN (constant component) becomes null.
+def average_ranks(values: DataFrame) -> DataFrame:
+    """(component, value, rank) of each distinct value of a frame (component, value).
 
-    The ranking is distributed; only the d x d matrix reaches the driver, which turns it into rows.  With
-    no rows the matrix has 1.0 on the diagonal and nulls elsewhere when ``dimension`` is known, and no
-    rows otherwise.
+    Tied values share the average of their ranks, which start at 1.
     """
-    kept = df.where(F.col(features).isNotNull())
-    if kept.isEmpty():
-        d = dimension or 0
-        cells = [(i, j, 1.0 if i == j else None) for i in range(d) for j in range(d)]
-        return spark.createDataFrame(cells, "i int, j int, value double")
-    vectors = kept.select(array_to_vector(features).alias("v"))
-    matrix = Correlation.corr(vectors, "v", "spearman").first()[0].toArray()
-    d = matrix.shape[0]
-    rows = []
-    for i in range(d):
-        for j in range(d):
-            v = float(matrix[i, j])
-            rows.append((i, j, None if v != v else v))
-    return spark.createDataFrame(rows, "i int, j int, value double")
+    ties = values.groupBy("component", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_sum(ties, "n", ["value"], "last_rank", ["component"])
+    return ranked.select("component", "value", (F.col("last_rank") - (F.col("n") - 1) / 2).alias("rank"))
+
+
+def spearman_matrix(df: DataFrame, features: str = "features", dimension: int | None = None) -> DataFrame:
+    """Spearman rank correlation between every pair of components of an array column as rows (i, j, value).
+
+    Rows whose array is null, or lacks a component or holds NaN in it, are skipped.  The diagonal is 1.0; off the diagonal the
+    value is null when either component is constant.
+    """
+    d = dimension if dimension is not None else df.select(F.max(F.size(features))).first()[0] or 0
+    if d < 1:
+        return df.sparkSession.createDataFrame([], "i int, j int, value double")
+    names = [f"v{k}" for k in range(d)]
+    rows = df.select(*[F.get(F.col(features), F.lit(k)).alias(name) for k, name in enumerate(names)]).dropna("any")
+    values = rows.select(F.posexplode(F.array(*names)).alias("component", "value"))
+    ranks = average_ranks(values)
+    for k, name in enumerate(names):
+        of_component = ranks.where(F.col("component") == k).select(
+            F.col("value").alias(name), F.col("rank").alias(f"r{k}")
+        )
+        rows = rows.join(of_component, name).drop(name)
+    return pearson_rows(rows, [F.col(f"r{k}") for k in range(d)])

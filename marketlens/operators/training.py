@@ -4,23 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.behavior import MEASURES, behavior_weights, day_range, on_day
+from marketlens.functions.behavior import DEFAULT_CODES, MEASURES, behavior_weights, day_range, on_day
 
 FEATURE_START = "2014-11-18"
 LABEL_DAY = "2014-11-20"
 TRAINING_COLUMNS = ["user_id", "item_id", *MEASURES, "label"]
 
 
-def _feature_rows(events: DataFrame, start, label_day, codes) -> DataFrame:
-    w = behavior_weights("behavior_type", codes)
-    return events.where(day_range("time", start, label_day, "left")).select(
-        "user_id", "item_id", *[w[m].alias(m) for m in MEASURES]
-    )
-
-
 def training_set(
     events: DataFrame,
     start: str | dt.date = FEATURE_START,
@@ -36,33 +29,50 @@ def training_set(
     A pair with no label-day row gets 0.  Result rows are distinct.  With ``max_label=True`` a pair
     labelled both ways keeps only its label-1 rows (one label per row).
 
-    Both sides are grouped by (user, item) into the sets of their distinct weight patterns (at most one
-    per action code plus the all-zero row) and labels (at most two), with map-side partial aggregation,
-    so repeated actions never reach the shuffle.  Both come out partitioned by (user, item), so the join
-    needs no further shuffle, and exploding the two small sets gives the distinct rows.
+    One scan and one shuffle: each pair's actions and labels are kept as bits of two numbers, combined
+    before the shuffle, and the bits that are set give the distinct rows.
     """
-    w = behavior_weights("behavior_type", codes)
-    features = (
-        events.where(day_range("time", start, label_day, "left"))
+    codes = codes or DEFAULT_CODES
+    known = sorted(set(codes.values()))
+    actions = [*known, known[0] - 1]  # the last stands for every other code
+    action_bit = F.lit(1 << len(known))
+    for k, code in enumerate(known):
+        action_bit = F.when(F.col("behavior_type") == F.lit(code), F.lit(1 << k)).otherwise(action_bit)
+    label_bit = F.when(F.col("behavior_type") == F.lit(buy_code), F.lit(2)).otherwise(F.lit(1))
+
+    in_features, in_labels = _periods(start, label_day)
+    pairs = (
+        events.where(in_features | in_labels)
         .groupBy("user_id", "item_id")
-        .agg(F.collect_set(F.struct(*[w[m].alias(m) for m in MEASURES])).alias("_weights"))
-    )
-    label = F.when(F.col("behavior_type") == F.lit(buy_code), F.lit(1)).otherwise(F.lit(0))
-    labels = (
-        events.where(on_day("time", label_day))
-        .groupBy("user_id", "item_id")
-        .agg(F.collect_set(label).alias("_labels"))
+        .agg(
+            F.bit_or(F.when(in_features, action_bit)).alias("_actions"),
+            F.bit_or(F.when(in_labels & _has_ids(), label_bit)).alias("_labels"),
+        )
+        .where(F.col("_actions").isNotNull())
     )
+    labels = F.coalesce(F.col("_labels"), F.lit(1))
     if max_label:
-        labels = labels.select("user_id", "item_id", F.array(F.array_max("_labels")).alias("_labels"))
-    joined = features.join(labels, ["user_id", "item_id"], "left")
-    rows = joined.select(
-        "user_id",
-        "item_id",
-        F.explode("_weights").alias("_w"),
-        F.coalesce(F.col("_labels"), F.array(F.lit(0))).alias("_labels"),
-    ).select("user_id", "item_id", "_w", F.explode("_labels").alias("label"))
-    return rows.select("user_id", "item_id", *[F.col("_w").getField(m).alias(m) for m in MEASURES], "label")
+        labels = F.when(labels >= 2, F.lit(2)).otherwise(F.lit(1))
+    w = behavior_weights("_action", codes)
+    return (
+        pairs.select("user_id", "item_id", _set_bits(F.col("_actions"), actions).alias("_action"), labels.alias("_labels"))
+        .select("user_id", "item_id", "_action", _set_bits(F.col("_labels"), [0, 1]).alias("label"))
+        .select("user_id", "item_id", *[w[m].alias(m) for m in MEASURES], "label")
+    )
+
+
+def _has_ids() -> Column:
+    """Rows that lack an id are no pair: such label-day rows say nothing about such feature rows."""
+    return F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+
+
+def _periods(start: str | dt.date, label_day: str | dt.date) -> tuple[Column, Column]:
+    return day_range("time", start, label_day, "left"), on_day("time", label_day)
+
+
+def _set_bits(mask: Column, values: list[int]) -> Column:
+    """One row for each bit of ``mask`` that is set, holding the value at the bit's place in ``values``."""
+    return F.explode(F.filter(F.array(*[F.lit(v) for v in values]), lambda _, place: F.getbit(mask, place) == 1))
 
 
 def training_set_by_pair(
@@ -74,21 +84,19 @@ def training_set_by_pair(
 ) -> DataFrame:
     """One row per (user, item) seen in the feature days: summed weights and whether bought on the label day.
 
-    Both sides are aggregated to one row per pair before the join, so it is a one-to-one join.
+    One scan and one shuffle of the pairs' partial sums.
     """
-    features = (
-        _feature_rows(events, start, label_day, codes)
+    in_features, in_labels = _periods(start, label_day)
+    w = behavior_weights("behavior_type", codes)
+    bought = F.count_if(in_labels & _has_ids() & (F.col("behavior_type") == F.lit(buy_code))) > 0
+    return (
+        events.where(in_features | in_labels)
         .groupBy("user_id", "item_id")
-        .agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
-    )
-    bought = (
-        events.where(on_day("time", label_day) & (F.col("behavior_type") == F.lit(buy_code)))
-        .select("user_id", "item_id")
-        .distinct()
-        .withColumn("label", F.lit(1))
-    )
-    return features.join(bought, ["user_id", "item_id"], "left").select(
-        "user_id", "item_id", *MEASURES, F.coalesce(F.col("label"), F.lit(0)).alias("label")
+        .agg(
+            *[F.sum(F.when(in_features, w[m])).cast("bigint").alias(m) for m in MEASURES],
+            bought.cast("int").alias("label"),
+        )
+        .where(F.col(MEASURES[0]).isNotNull())
     )
 
 

@@ -52,7 +52,7 @@ def pearson_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spearman_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spearman rank correlation between the five vector components."""
-    return ST.spearman_matrix(spark, read_table(spark, tables_dir, "feature_vectors"), "features", 5)
+    return ST.spearman_matrix(read_table(spark, tables_dir, "feature_vectors"), "features", 5)
 
 
 def profile_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:

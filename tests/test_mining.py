@@ -63,7 +63,7 @@ def test_sample_correlations(spark):
     ]
     df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "vec_id long, features array<double>")
     p = {(r.i, r.j): r.value for r in ST.pearson_matrix(df, "features").collect()}
-    s = {(r.i, r.j): r.value for r in ST.spearman_matrix(spark, df, "features").collect()}
+    s = {(r.i, r.j): r.value for r in ST.spearman_matrix(df, "features").collect()}
     assert round(p[(0, 1)], 6) == 0.055641 and round(p[(1, 3)], 6) == 0.913596
     assert round(s[(0, 1)], 6) == 0.105409 and round(s[(1, 3)], 6) == 0.948683
     assert p[(2, 0)] is None and s[(0, 2)] is None
@@ -92,3 +92,13 @@ def test_mining_on_odd_baskets(spark, data_root):
     con = duck(odd)
     for _, job, sql in MINING_JOBS[:4]:
         assert_same_rows(job(spark, odd), con, sql)
+
+
+def test_spearman_with_ties_a_constant_and_missing_arrays(spark):
+    # Ranks of the first component: 1.5, 1.5, 3, 4; of the second: 4, 2.5, 2.5, 1; the third is constant.
+    rows = [([1.0, 9.0, 0.0],), ([1.0, 5.0, 0.0],), ([2.0, 5.0, 0.0],), ([7.0, 1.0, 0.0],), (None,), ([3.0, None, 0.0],)]
+    df = spark.createDataFrame(rows, "features array<double>").repartition(5)
+    got = {(r.i, r.j): r.value for r in ST.spearman_matrix(df, "features", 3).collect()}
+    assert len(got) == 9 and [got[k, k] for k in range(3)] == [1.0, 1.0, 1.0]
+    assert got[0, 1] == got[1, 0] == pytest.approx(-3.75 / 4.5)
+    assert got[0, 2] is None and got[2, 1] is None

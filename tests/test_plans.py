@@ -67,5 +67,5 @@ def test_asof_windows_are_partitioned_by_range(spark, sf0001):
     side = read_table(spark, sf0001, "side_feed")
     plan = plan_of(AS.tag_asof(main, side))
     windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "windowspecdefinition" in line]
-    unpartitioned = [w for w in windows if "windowspecdefinition(_b" not in w and "_tot" not in w]
+    unpartitioned = [w for w in windows if "windowspecdefinition(_range" not in w and "_range_sum" not in w]
     assert windows and not unpartitioned, windows

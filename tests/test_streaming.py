@@ -203,22 +203,29 @@ def test_latest_cells_keeps_the_newest_version(spark):
 def test_asof_fixture(spark):
     main = spark.createDataFrame([(1, "A"), (3, "B"), (7, "C")], "seq long, value string")
     side = spark.createDataFrame([(s, str(s - 1)) for s in range(2, 7)], "seq long, value string")
-    counted = AS.count_at_or_before(main.withColumn("o", F.col("seq")), side.withColumn("o", F.col("seq")), "o", buckets=2)
+    counted = AS.count_at_or_before(main.withColumn("o", F.col("seq")), side.withColumn("o", F.col("seq")), "o")
     tags = {r.seq: f"{r.value}----{r.n}" for r in counted.collect()}
     assert tags == {1: "A----0", 3: "B----2", 7: "C----5"}
     snap = {r.seq: r.tag for r in AS.tag_snapshot(main, side.count()).collect()}
     assert set(snap.values()) == {"A----5", "B----5", "C----5"}
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16])
-def test_asof_counts_match_brute_force(spark, buckets):
-    rng = random.Random(buckets)
+@pytest.mark.parametrize("ranges", [1, 3, 16])
+def test_asof_counts_match_brute_force(spark, ranges):
+    rng = random.Random(ranges)
     instants = [T0 + dt.timedelta(milliseconds=rng.randint(0, 40)) for _ in range(200)]
     main = [(i, f"m{i}", rng.choice(instants)) for i in range(120)]
     side = [(i, f"s{i % 7}", rng.choice(instants)) for i in range(80)] + [(999, "burst", instants[0])] * 5
     mdf = spark.createDataFrame(main, "seq long, value string, arrived timestamp_ntz")
     sdf = spark.createDataFrame(side, "seq long, value string, arrived timestamp_ntz")
-    got = {r.seq: r.n for r in AS.count_at_or_before(mdf, sdf, "arrived", buckets=buckets).collect()}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", str(ranges))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small ranges apart
+    try:
+        got = {r.seq: r.n for r in AS.count_at_or_before(mdf, sdf, "arrived").collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
     want = {s: sum(1 for _, _, t in side if t <= a) for s, _, a in main}
     assert got == want
 
@@ -315,7 +322,7 @@ def test_asof_counts_on_large_integer_order_values(spark):
     base = (1 << 60) + 1
     main = spark.createDataFrame([(1, "a", base + 1), (2, "b", base + 3)], "seq long, value string, o long")
     side = spark.createDataFrame([(9, "s", base), (8, "s", base + 2), (7, "s", base + 3)], "seq long, value string, o long")
-    got = {r.seq: r.n for r in AS.count_at_or_before(main, side, "o", buckets=1).collect()}
+    got = {r.seq: r.n for r in AS.count_at_or_before(main, side, "o").collect()}
     assert got == {1: 1, 2: 3}
 
 
