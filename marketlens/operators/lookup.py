@@ -38,9 +38,12 @@ def lookup(
     qualifier: str = "ok",
     default: str = DEFAULT_VALUE,
     out: str = "result",
+    version_out: str | None = None,
 ) -> DataFrame:
     """Every input row once, plus ``out`` = the key's cell value or ``default``.
 
+    ``version_out`` names a further column for the version of that value (null on a miss).
+
     Cells are first narrowed to the keys present (a semi join against the distinct input keys, small per
     micro-batch), so only the cells that can match are reduced to their newest version.  An empty-string
     value is a hit; a null key always misses.
@@ -49,55 +52,13 @@ def lookup(
     one = cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).join(
         wanted, "row_key", "left_semi"
     )
-    newest = one.groupBy("row_key").agg(F.max_by("value", "version").alias("_cell"))
-    joined = keys.join(newest, keys[key] == newest["row_key"], "left")
-    return joined.select(*[keys[c] for c in keys.columns], F.coalesce(F.col("_cell"), F.lit(default)).alias(out))
-
-
-def epoch_millis(ts: str) -> Column:
-    """Milliseconds since 1970-01-01 of a wall-clock (zone-less) timestamp column."""
-    return F.expr(f"timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
-
-
-def lookup_as_of(
-    keys: DataFrame,
-    cells: DataFrame,
-    time_ms: Column,
-    key: str = "row_key",
-    family: str = "cf",
-    qualifier: str = "ok",
-    default: str = DEFAULT_VALUE,
-    out: str = "result",
-) -> DataFrame:
-    """Like :func:`lookup`, but the value is the newest version written at or before ``time_ms``.
-
-    Distinct (key, time) probes meet the key's versions in an equi-join on the key; a cell store keeps a
-    bounded number of versions per cell, so each probe meets at most that many candidate rows, and the
-    newest qualifying one is kept by ``max_by``.  Adds ``<out>_version`` (null on a miss).
-    """
-    probes_src = keys.withColumn("_probe_ms", time_ms)
-    probes = (
-        probes_src.select(F.col(key).alias("row_key"), "_probe_ms").where(F.col("row_key").isNotNull()).distinct()
-    )
-    one = cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).select(
-        "row_key", "value", "version"
-    )
-    hits = (
-        probes.join(one, "row_key")
-        .where(F.col("version") <= F.col("_probe_ms"))
-        .groupBy("row_key", "_probe_ms")
-        .agg(F.max_by("value", "version").alias("_cell"), F.max("version").alias("_ver"))
-    )
-    joined = probes_src.join(
-        hits,
-        (probes_src[key] == hits["row_key"]) & (probes_src["_probe_ms"] == hits["_probe_ms"]),
-        "left",
-    )
-    return joined.select(
-        *[probes_src[c] for c in keys.columns],
-        F.coalesce(F.col("_cell"), F.lit(default)).alias(out),
-        F.col("_ver").alias(f"{out}_version"),
+    newest = one.groupBy("row_key").agg(
+        F.max_by("value", "version").alias("_cell"), F.max("version").alias("_version")
     )
+    joined = keys.join(newest, keys[key] == newest["row_key"], "left")
+    version = [F.col("_version").alias(version_out)] if version_out else []
+    value = F.coalesce(F.col("_cell"), F.lit(default)).alias(out)
+    return joined.select(*[keys[c] for c in keys.columns], value, *version)
 
 
 def key_bucket(key: Column, buckets: int) -> Column:

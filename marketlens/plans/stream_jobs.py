@@ -3,8 +3,11 @@
 The tables are replayed as file streams: the line and record streams, the behaviour log, and the landed
 message log, which carries the same columns a Kafka source delivers (with the Kafka connector the same
 transformations run on ``sources.kafka.read_kafka``).  Each job runs its streaming query until the
-available input is consumed, with its checkpoint and sink in a fresh folder of the work root, and
-returns the sink's content.
+available input is consumed and returns the sink's content.
+
+Checkpoint and sink lie in a fresh folder of the work root.  The session setting ``marketlens.run`` names a
+run instead: its folders stay the same, so the next run of that name goes on where the last one stopped.
+Use a name for one set of tables only.  ``marketlens.stream.every`` keeps the queries running.
 """
 
 from __future__ import annotations
@@ -19,18 +22,23 @@ from marketlens.operators import asof as AS
 from marketlens.operators import lookup as LK
 from marketlens.sources.kafka import decoded, in_topics, message_records, message_values, read_kafka
 from marketlens.sources.streams import table_stream
-from marketlens.sources.tables import read_parquet, read_table, write_parquet, write_text_lines
+from marketlens.sources.tables import SCHEMAS, read_parquet, read_table, write_parquet, write_text_lines
 from marketlens.streaming import queries as Q
-from marketlens.streaming.sinks import read_batches, read_stored
+from marketlens.streaming.sinks import read_batches, read_newest, read_stored
+from marketlens.streaming.tagging import start_main_tagging, start_side_landing
 from marketlens.plans.text_jobs import json_records_sql
-from marketlens.workspace import new_run_dir
+from marketlens.workspace import new_run_dir, stable_dir
 
 BATCH_WORDS_SQL = "select batch_start, word, count(*) as total from words group by batch_start, word"
 BATCH_RECORDS_SQL = "select batch_start, word, count(*) as total from records group by batch_start, word"
 
 
+RUN_CONF = "marketlens.run"
+
+
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = new_run_dir(spark, name)
+    run = spark.conf.get(RUN_CONF, None)
+    base = stable_dir(spark, name, f"named-{run}") if run else new_run_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
@@ -41,14 +49,15 @@ def batch_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     def compute(batch: DataFrame) -> DataFrame:
         return Q.batch_words(batch, "1 second").groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
-    Q.run_to_end(Q.start_per_batch(table_stream(spark, tables_dir, "query_lines"), compute, out, ck))
+    Q.run(spark, Q.start_per_batch(table_stream(spark, tables_dir, "query_lines"), compute, out, ck))
     return Q.interval_counts(spark, out, "count")
 
 
 def batch_sql_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A SQL grouping over a per-batch view ``words`` of the line stream, per two-second interval."""
     out, ck = _dirs(spark, "batch_sql_word_count")
-    Q.run_to_end(
+    Q.run(
+        spark,
         Q.start_batch_sql(
             table_stream(spark, tables_dir, "query_lines"),
             lambda batch: Q.batch_words(batch, "2 seconds"),
@@ -70,7 +79,8 @@ def json_batch_records(batch: DataFrame, interval: str = "2 seconds") -> DataFra
 def batch_json_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A SQL count per word field over a per-batch view ``records`` of the JSON stream, per two seconds."""
     out, ck = _dirs(spark, "batch_json_word_count")
-    Q.run_to_end(
+    Q.run(
+        spark,
         Q.start_batch_sql(
             table_stream(spark, tables_dir, "json_lines"), json_batch_records, BATCH_RECORDS_SQL, "records", out, ck
         )
@@ -82,23 +92,23 @@ def running_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of every word of the line stream; the table holds the complete counts."""
     out, ck = _dirs(spark, "running_word_count")
     words = table_stream(spark, tables_dir, "query_lines").select(F.explode(split_words("value")).alias("value"))
-    Q.run_to_end(Q.start_complete_table(words.groupBy("value").count(), out, ck))
-    return read_stored(spark, out, "value string, count bigint")
+    Q.run(spark, Q.start_complete_table(words.groupBy("value").count(), out, ck))
+    return read_newest(spark, out, "value string, count bigint")
 
 
 def running_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per word field with a strict parser: stops with an error on a bad line."""
     out, ck = _dirs(spark, "running_json_count")
     records = parse_records_strict(table_stream(spark, tables_dir, "json_lines"))
-    Q.run_to_end(Q.start_complete_table(records.groupBy("word").count(), out, ck))
-    return read_stored(spark, out, "word string, count bigint")
+    Q.run(spark, Q.start_complete_table(records.groupBy("word").count(), out, ck))
+    return read_newest(spark, out, "word string, count bigint")
 
 
 def running_user_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user measure counts kept up to date over the behaviour log read as a stream."""
     out, ck = _dirs(spark, "running_user_profile")
     events = table_stream(spark, tables_dir, "behavior_log")
-    Q.run_to_end(Q.start_update_log(events.groupBy("user_id").agg(*measure_counts()), out, ck))
+    Q.run(spark, Q.start_update_log(events.groupBy("user_id").agg(*measure_counts()), out, ck))
     return Q.current_table(
         spark, out, ["user_id"], "user_id bigint, is_buy bigint, is_car bigint, is_favor bigint, is_browse bigint"
     )
@@ -107,15 +117,17 @@ def running_user_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_stream_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the line stream unchanged in a table partitioned by arrival hour, exactly once."""
     out, ck = _dirs(spark, "line_stream_archive")
+    parts = [part("arrived") for part in (F.year, F.month, F.dayofmonth, F.hour)]
     lines = table_stream(spark, tables_dir, "query_lines").withColumn(
-        "hour", F.date_trunc("hour", F.col("arrived")).cast("timestamp_ntz")
+        "hour", F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
     )
-    Q.run_to_end(Q.start_append_table(lines, out, ck, ["hour"]))
+    Q.run(spark, Q.start_append_table(lines, out, ck, ["hour"]))
     return read_stored(spark, out, "seq bigint, arrived timestamp_ntz, value string, hour timestamp_ntz")
 
 
 # Session setting naming the Kafka brokers; when set, message jobs subscribe to the live topics.
 KAFKA_BROKERS_CONF = "marketlens.kafka.bootstrap.servers"
+MESSAGES_PER_BATCH = 1_000_000_000
 
 
 def _messages(
@@ -127,7 +139,9 @@ def _messages(
     """
     brokers = spark.conf.get(KAFKA_BROKERS_CONF, None)
     if brokers:
-        live = read_kafka(spark, brokers, topics, starting_offsets)
+        live = read_kafka(
+            spark, brokers, topics, starting_offsets, maxOffsetsPerTrigger=str(MESSAGES_PER_BATCH)
+        )
         return live.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
     return table_stream(spark, tables_dir, "kafka_messages")
 
@@ -136,7 +150,7 @@ def kafka_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of topic 'search-text' from the earliest offset, value as text, appended to a table."""
     out, ck = _dirs(spark, "kafka_replay")
     values = message_values(_messages(spark, tables_dir, "search-text"), "search-text")
-    Q.run_to_end(Q.start_append_table(values, out, ck))
+    Q.run(spark, Q.start_append_table(values, out, ck))
     return read_stored(spark, out, "partition int, offset bigint, value string")
 
 
@@ -145,7 +159,7 @@ def kafka_subscribe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "kafka_subscribe")
     topics = "user-keys,search-text"
     records = message_records(_messages(spark, tables_dir, topics, "latest"), topics)
-    Q.run_to_end(Q.start_append_table(records, out, ck, trigger={"processingTime": "2 seconds"}))
+    Q.run(spark, Q.start_append_table(records, out, ck, trigger={"processingTime": "2 seconds"}))
     return read_stored(spark, out, "topic string, partition int, offset bigint, key string, value string")
 
 
@@ -163,7 +177,7 @@ def kafka_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         words = Q.batch_words(batch, "2 seconds", time="timestamp")
         return words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
-    Q.run_to_end(Q.start_per_batch(texts, compute, out, ck))
+    Q.run(spark, Q.start_per_batch(texts, compute, out, ck))
     return Q.interval_counts(spark, out, "count")
 
 
@@ -176,15 +190,15 @@ def kafka_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(decoded("value").alias("value"))
     )
     records = parse_records_permissive(values)
-    Q.run_to_end(Q.start_complete_table(records.groupBy("word").count(), out, ck))
-    return read_stored(spark, out, "word string, count bigint")
+    Q.run(spark, Q.start_complete_table(records.groupBy("word").count(), out, ck))
+    return read_newest(spark, out, "word string, count bigint")
 
 
 def _user_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         _messages(spark, tables_dir, "user-keys")
         .where(in_topics("user-keys"))
-        .select("partition", "offset", decoded("value").alias("row_key"), "timestamp")
+        .select("partition", "offset", decoded("value").alias("row_key"))
     )
 
 
@@ -200,25 +214,25 @@ def lookup_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def compute(batch: DataFrame) -> DataFrame:
         cells = read_table(batch.sparkSession, tables_dir, "profile_cells")
-        return LK.lookup(batch.select("partition", "offset", "row_key"), cells)
+        return LK.lookup(batch, cells)
 
-    Q.run_to_end(Q.start_per_batch(_user_keys(spark, tables_dir), compute, out, ck))
+    Q.run(spark, Q.start_per_batch(_user_keys(spark, tables_dir), compute, out, ck))
     return read_batches(spark, out, LOOKUP_SCHEMA).drop("batch_id")
 
 
 def live_lookup_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich each streamed key with the cell value as it stood at the message's time.
+    """Enrich each streamed key with its cell value at the moment the message is processed.
 
-    The value is the newest 'cf:ok' version written at or before the message timestamp ('00' when none),
-    with the version used; the cell table is re-read for every micro-batch.
+    The value is the newest 'cf:ok' version ('00' when there is none), given with that version; the cell
+    table is read again for every micro-batch, and stored results keep the value they got.
     """
     out, ck = _dirs(spark, "live_lookup_enrich")
 
     def compute(batch: DataFrame) -> DataFrame:
         cells = read_table(batch.sparkSession, tables_dir, "profile_cells")
-        return LK.lookup_as_of(batch, cells, LK.epoch_millis("timestamp")).drop("timestamp")
+        return LK.lookup(batch, cells, version_out="result_version")
 
-    Q.run_to_end(Q.start_per_batch(_user_keys(spark, tables_dir), compute, out, ck))
+    Q.run(spark, Q.start_per_batch(_user_keys(spark, tables_dir), compute, out, ck))
     return read_batches(
         spark, out, "partition int, offset bigint, row_key string, result string, result_version bigint"
     ).drop("batch_id")
@@ -244,13 +258,27 @@ def broadcast_side_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed
 
 
+def side_tag_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag each record of the streamed main feed with the number of side records that arrived no later.
+
+    The side stream is landed first, so that a main record's tag counts side records of its own instant.
+    The tags are also written as text lines, in a fresh folder for each run.
+    """
+    out, ck = _dirs(spark, "side_tag_stream")
+    Q.run_to_end(start_side_landing(table_stream(spark, tables_dir, "side_feed"), f"{out}/side", f"{ck}/side"))
+    main = table_stream(spark, tables_dir, "main_feed")
+    Q.run(spark, start_main_tagging(main, f"{out}/side", SCHEMAS["side_feed"], f"{out}/tags", f"{ck}/main"))
+    tags = read_batches(spark, f"{out}/tags", "seq bigint, tag string").drop("batch_id")
+    write_text_lines(tags, "tag", f"{new_run_dir(spark, 'side_tag_stream')}/text")
+    return tags
+
+
 def side_snapshot_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each main record with the total number of side records."""
     side_rows = read_table(spark, tables_dir, "side_feed").count()
     return AS.tag_snapshot(read_table(spark, tables_dir, "main_feed"), side_rows)
 
 
-
 # DuckDB statements stating what the jobs above return.
 _WORDS_OF = """CASE WHEN {v} = '' THEN ['']
               WHEN rtrim({v}, ' ') = '' THEN []::VARCHAR[]
@@ -311,13 +339,11 @@ FROM k LEFT JOIN c ON c.row_key = k.row_key
 """
 
 LIVE_LOOKUP_ENRICH_SQL = """
-WITH k AS (SELECT partition, "offset", decode(value) AS row_key, epoch_ms(timestamp) AS t
-           FROM kafka_messages WHERE topic = 'user-keys'),
-c AS (SELECT row_key, value, version FROM profile_cells WHERE family = 'cf' AND qualifier = 'ok')
-SELECT k.partition, k."offset", k.row_key, coalesce(arg_max(c.value, c.version), '00') AS result,
-       max(c.version) AS result_version
-FROM k LEFT JOIN c ON c.row_key = k.row_key AND c.version <= k.t
-GROUP BY k.partition, k."offset", k.row_key
+WITH k AS (SELECT partition, "offset", decode(value) AS row_key FROM kafka_messages WHERE topic = 'user-keys'),
+c AS (SELECT row_key, arg_max(value, version) AS v, max(version) AS version FROM profile_cells
+      WHERE family = 'cf' AND qualifier = 'ok' GROUP BY row_key)
+SELECT k.partition, k."offset", k.row_key, coalesce(c.v, '00') AS result, c.version AS result_version
+FROM k LEFT JOIN c ON c.row_key = k.row_key
 """
 
 BROADCAST_SIDE_TAG_SQL = """

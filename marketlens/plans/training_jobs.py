@@ -79,6 +79,15 @@ def _landed_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_training_set(spark, path)
 
 
+# Session setting with the path of a landed training set for the jobs below to read instead of a new one.
+TRAINING_SET_CONF = "marketlens.training_set"
+
+
+def _training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = spark.conf.get(TRAINING_SET_CONF, None)
+    return read_training_set(spark, path) if path else _landed_training_set(spark, tables_dir)
+
+
 def training_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of 2014-11-18 and 2014-11-19 labelled with 2014-11-20 purchases, landed as Parquet."""
     return _landed_training_set(spark, tables_dir)
@@ -86,12 +95,12 @@ def training_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def positive_examples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the landed training set labelled 1."""
-    return TR.positive_examples(_landed_training_set(spark, tables_dir))
+    return TR.positive_examples(_training_set(spark, tables_dir))
 
 
 def training_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed training set with a reproducible 90/10 hold-out flag (seed 12345)."""
-    return TR.training_split(_landed_training_set(spark, tables_dir), seed=12345, test_fraction=0.1)
+    return TR.training_split(_training_set(spark, tables_dir), seed=12345, test_fraction=0.1)
 
 
 def training_set_by_pair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +134,7 @@ def purchase_model(
 
 def purchase_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out training rows the purchase model misclassifies."""
-    return purchase_model(_landed_training_set(spark, tables_dir))
+    return purchase_model(_training_set(spark, tables_dir))
 
 
 def behavior_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,8 +154,8 @@ def behavior_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def behavior_csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the behaviour log as headed CSV (hours as ``yyyy-MM-dd HH``) and read it back by schema."""
     path = new_run_dir(spark, "behavior_csv")
-    write_csv(_events(spark, tables_dir), path, timestamp_format=CSV_TIME_FORMAT)
-    return read_csv(spark, path, BEHAVIOR_SCHEMA, timestamp_format=CSV_TIME_FORMAT)
+    write_csv(_events(spark, tables_dir), path, timestamp_format=CSV_TIME_FORMAT, escape_breaks=True)
+    return read_csv(spark, path, BEHAVIOR_SCHEMA, timestamp_format=CSV_TIME_FORMAT, escaped_breaks=True)
 
 
 def catalog_first_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ changed file cannot silently change column types.  Writers default to refusing a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,8 +125,9 @@ def read_csv(
     path: str,
     schema: T.StructType | str | None = None,
     timestamp_format: str | None = None,
+    escaped_breaks: bool = False,
 ) -> DataFrame:
-    """Read headed CSV files.
+    """Read headed CSV files; ``escaped_breaks`` as they were written (see ``write_csv``).
 
     With a schema the header only names columns and types come from the schema; without one the types
     are inferred from the values, which costs an extra pass over the files.
@@ -143,7 +144,24 @@ def read_csv(
         reader = reader.option("inferSchema", True)
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return _replace_in_text(df, [(b, a) for a, b in reversed(_BREAKS)]) if escaped_breaks else df
+
+
+# Line breaks and their escapes.  The backslash goes first, so that every one left belongs to an escape.
+_BREAKS = [("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _replace_in_text(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    def replaced(name: str) -> Column:
+        text = F.col(f"`{name}`")
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text.alias(name)
+
+    return df.select(
+        *[replaced(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema]
+    )
 
 
 def write_parquet(
@@ -157,10 +175,21 @@ def write_parquet(
 
 
 def write_csv(
-    df: DataFrame, path: str, mode: str = "errorifexists", timestamp_format: str | None = None
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    timestamp_format: str | None = None,
+    escape_breaks: bool = False,
 ) -> None:
-    """Write headed CSV: nulls as empty fields, empty strings quoted so they read back as empty."""
+    """Write headed CSV: nulls as empty fields, empty strings quoted so they read back as empty.
+
+    ``escape_breaks`` writes line breaks in texts as ``\\n`` and ``\\r``, and a backslash as ``\\b``.  Each row
+    is then one line, and readers can still split large files.
+    """
+    if escape_breaks:
+        df = _replace_in_text(df, _BREAKS)
     writer = df.write.mode(mode).option("header", True).option("nullValue", "").option("emptyValue", '""')
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if timestamp_format is not None:
         writer = writer.option("timestampNTZFormat", timestamp_format).option(
             "timestampFormat", timestamp_format

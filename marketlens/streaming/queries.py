@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.text import split_words
 from marketlens.session import ROCKSDB_PROVIDER
-from marketlens.streaming.sinks import latest_per_key, read_batches, write_batch, write_snapshot
+from marketlens.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
 def interval_start(time: str, interval: str) -> Column:
@@ -45,9 +45,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+# Session setting with an interval such as "2 seconds": queries then start a batch that often and run until
+# they are stopped.  Without it they end when they have read what is there.
+EVERY_CONF = "marketlens.stream.every"
+
+
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
-    w = df.writeStream.option("checkpointLocation", checkpoint)
-    return w.trigger(**(trigger or {"availableNow": True}))
+    every = df.sparkSession.conf.get(EVERY_CONF, None)
+    default = {"processingTime": every} if every else {"availableNow": True}
+    return df.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or default))
 
 
 def start_per_batch(
@@ -114,11 +120,14 @@ def start_complete_table(
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode; after each batch the table holds the whole result."""
+    """Run a streaming aggregate in complete mode, storing the whole result under each batch's id.
+
+    ``read_newest`` gives the current result.
+    """
     writer = (
         _writer(aggregated, checkpoint, trigger)
         .outputMode("complete")
-        .foreachBatch(lambda df, _batch_id: write_snapshot(df, out_path))
+        .foreachBatch(lambda df, batch_id: write_batch(df, out_path, batch_id))
     )
     return _start_with_state_partitions(writer, aggregated.sparkSession, state_partitions)
 
@@ -179,6 +188,14 @@ def run_to_end(query: StreamingQuery) -> None:
         raise err
 
 
+def run(spark: SparkSession, query: StreamingQuery) -> None:
+    """Run a query to the end of its input, or until it is stopped when the session names an interval."""
+    if spark.conf.get(EVERY_CONF, None):
+        query.awaitTermination()
+    else:
+        run_to_end(query)
+
+
 def interval_counts(spark: SparkSession, out_path: str, count: str = "count") -> DataFrame:
     """(batch_start, word, count) from stored per-batch counts, adding up an interval cut in two."""
     stored = read_batches(spark, out_path, f"batch_start timestamp_ntz, word string, {count} bigint")

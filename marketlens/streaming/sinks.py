@@ -39,9 +39,14 @@ def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> Da
         raise
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with a complete result (complete output mode)."""
-    df.write.mode("overwrite").parquet(path)
+def read_newest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The rows of the newest stored batch: the current result of a query that stores all of it each time.
+
+    Earlier results stay, so a reader always finds a whole one, also while the next is being written.
+    """
+    batches = read_batches(spark, path, schema)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    return batches.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:

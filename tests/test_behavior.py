@@ -220,6 +220,16 @@ def test_purchase_model_with_a_random_split(spark, sf001):
         assert tuple(r[:7]) in rows and r.prediction != r.label
 
 
+def test_jobs_read_a_named_training_set(spark, log, sf0001, scratch):
+    tj.write_training_set(log, f"{scratch}/set")
+    spark.conf.set(tj.TRAINING_SET_CONF, f"{scratch}/set")
+    try:
+        got = tj.positive_examples_job(spark, sf0001).collect()
+    finally:
+        spark.conf.unset(tj.TRAINING_SET_CONF)
+    assert sorted(got) == sorted(TR.positive_examples(TR.training_set(log)).collect())
+
+
 def test_training_set_with_one_label_per_pair(log):
     got = sorted(tuple(r) for r in TR.training_set(log, max_label=True).collect())
     assert got == sorted(

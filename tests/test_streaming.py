@@ -22,7 +22,7 @@ from marketlens.sources.kafka import kafka_options, message_records, message_val
 from marketlens.sources.streams import parquet_stream
 from marketlens.sources.tables import BEHAVIOR_SCHEMA, LINE_SCHEMA
 from marketlens.streaming import queries as Q
-from marketlens.streaming.sinks import read_batches, write_batch
+from marketlens.streaming.sinks import read_batches, read_newest, write_batch
 
 T0 = dt.datetime(2014, 12, 18, 20, 0, 0)
 
@@ -73,7 +73,7 @@ def test_running_counts_resume_without_double_counting(spark, scratch):
     Q.run_to_end(start())
     _land(src, "b.parquet", _lines(3, ["b c", "A"], 1), LINE_ARROW)
     Q.run_to_end(start())
-    got = {r.value: r["count"] for r in spark.read.parquet(out).collect()}
+    got = {r.value: r["count"] for r in read_newest(spark, out).collect()}
     assert got == {"a": 2, "b": 2, "c": 1, "": 1, "A": 1}
 
 
@@ -182,16 +182,6 @@ def test_lookup_fixture(spark):
     assert {r.row_key: r.cell_value for r in LK.cell_values(cells).collect()} == {"k1": "new", "k3": ""}
 
 
-def test_lookup_as_of_message_time(spark):
-    cells = spark.createDataFrame(
-        [("k1", "cf", "ok", "old", 1000), ("k1", "cf", "ok", "new", 3000)],
-        "row_key string, family string, qualifier string, value string, version bigint",
-    )
-    keys = spark.createDataFrame([(0, "k1", 500), (1, "k1", 1000), (2, "k1", 2000), (3, "k1", 9000), (4, "k2", 9000)], "offset long, row_key string, t long")
-    got = {r.offset: (r.result, r.result_version) for r in LK.lookup_as_of(keys, cells, F.col("t")).collect()}
-    assert got == {0: ("00", None), 1: ("old", 1000), 2: ("old", 1000), 3: ("new", 3000), 4: ("00", None)}
-
-
 def test_latest_cells_keeps_the_newest_version(spark):
     cells = spark.createDataFrame(
         [("k", "cf", "ok", "a", 1), ("k", "cf", "ok", "b", 5), ("k", "cf", "ok", "c", 3), ("k", "cf2", "ok", "z", 1)],
@@ -300,7 +290,7 @@ def test_text_files_stream_into_running_counts_and_a_text_sink(spark, scratch):
         f.write("b  c\n")
     words = line_stream(spark, src, 1).select(F.explode(split_words("value")).alias("value"))
     Q.run_to_end(Q.start_complete_table(words.groupBy("value").count(), f"{scratch}/counts", f"{scratch}/ck1"))
-    assert {r.value: r["count"] for r in spark.read.parquet(f"{scratch}/counts").collect()} == {
+    assert {r.value: r["count"] for r in read_newest(spark, f"{scratch}/counts").collect()} == {
         "a": 2,
         "b": 2,
         "c": 1,

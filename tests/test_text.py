@@ -219,6 +219,11 @@ def test_classifier_fits_training_rows_and_reloads_identically(spark, sf001):
     assert acc >= 0.8
 
 
+def test_scoring_job_without_a_saved_model_fails(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        xj.review_scoring_job(spark, scratch)
+
+
 def test_scoring_without_a_saved_model_fails_clearly(spark, scratch, sf001):
     with pytest.raises(FileNotFoundError):
         xj.score_reviews(spark, xj._reviews(spark, sf001), f"{scratch}/nothing-here")
