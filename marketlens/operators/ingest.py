@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,30 +63,33 @@ def ingest_behavior(
     One scan and one write: rows are written partitioned by ``status`` and ``day``, so
     ``<target>/status=valid`` is the valid table partitioned by day (a late row lands in its own day)
     and ``<target>/status=quarantine`` is the quarantine table, each readable on its own.  An existing
-    target is refused unless ``overwrite``.  Rows are counted while they are written.
+    target is refused unless ``overwrite``.  Row counts are read back from the written
+    files' footers.
     """
     mode = "overwrite" if overwrite else "errorifexists"
     marked = mark_valid(spark.read.schema(BEHAVIOR_SCHEMA).parquet(source_path), start, end)
     status = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine"))
     # Rebalancing gathers each day into few files and, by measured size, splits a busy day across tasks.
-    # Rows are counted after it, in the writing tasks, whose repeats after a failure do not count twice.
-    counts = Observation("landed rows")
+    # Counts come from the files: an Observation would stay in the session, and models fitted later in that
+    # session could not be sent to executors.
     (
         marked.select(*BEHAVIOR_SCHEMA.fieldNames(), "day", status.alias("status"))
         .hint("rebalance", "status", "day")
-        .observe(
-            counts,
-            F.count_if(F.col("status") == "valid").alias("valid"),
-            F.count_if(F.col("status") == "quarantine").alias("quarantine"),
-        )
         .write.mode(mode)
         .partitionBy("status", "day")
         .parquet(target)
     )
-    landed = counts.get
-    return IngestReport(
-        f"{target}/{VALID_DIR}", f"{target}/{QUARANTINE_DIR}", landed.get("valid", 0), landed.get("quarantine", 0)
-    )
+    valid_path, quarantine_path = f"{target}/{VALID_DIR}", f"{target}/{QUARANTINE_DIR}"
+    return IngestReport(valid_path, quarantine_path, _rows(spark, valid_path), _rows(spark, quarantine_path))
+
+
+def _rows(spark: SparkSession, path: str) -> int:
+    try:
+        return spark.read.schema(_LANDED).parquet(path).count()
+    except Exception as e:  # no file of that status was written
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return 0
+        raise
 
 
 _LANDED = T.StructType([*BEHAVIOR_SCHEMA.fields, T.StructField("day", T.DateType())])
