@@ -81,8 +81,11 @@ def tiles(rows: DataFrame, group: str, block: int = TILE) -> DataFrame:
     """Rows of each group of two or more, dealt out to tiles that together compare all its pairs.
 
     A group of up to ``block`` rows is one tile.  A larger one is cut into blocks, and each two blocks
-    meet in one tile, where ``side`` tells them apart.
+    meet in one tile, where ``side`` tells them apart.  Tiles are dealt out one by one: without that, all
+    tiles of a group would stay in the task where its rows met for the join.  Their rows are small and their
+    work is not, so the number of partitions is fixed, which keeps Spark from merging them by size.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = rows.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("_n"), F.count("*").alias("_all"))
     own = F.pmod(F.xxhash64("id", F.lit(1)), F.col("_n")).cast("int")
     return (
@@ -92,6 +95,7 @@ def tiles(rows: DataFrame, group: str, block: int = TILE) -> DataFrame:
         .withColumns({"low": F.least("_own", "_other"), "high": F.greatest("_own", "_other")})
         .withColumn("side", (F.col("_own") == F.col("high")).cast("int"))
         .drop("_n", "_own", "_other")
+        .repartition(partitions, group, "low", "high")
     )
 
 
