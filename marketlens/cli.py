@@ -15,13 +15,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import behavior_jobs, mining_jobs, stream_jobs, text_jobs, training_jobs
+from marketlens.plans import behavior_jobs, mining_jobs, purchase_jobs, stream_jobs, text_jobs, training_jobs
 from marketlens.streaming.queries import EVERY_CONF
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     jobs = {}
-    for module in (behavior_jobs, training_jobs, text_jobs, mining_jobs, stream_jobs):
+    for module in (behavior_jobs, training_jobs, purchase_jobs, text_jobs, mining_jobs, stream_jobs):
         for name, fn in vars(module).items():
             if name.endswith("_job") and callable(fn):
                 jobs[name[: -len("_job")]] = fn

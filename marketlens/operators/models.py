@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,38 @@ def text_pipeline(
     )
 
 
+def select_text_model(
+    labelled: DataFrame, key: str, buckets: list[int], regularisation: list[float], folds: int = 3, seed: int = 0
+) -> tuple[DataFrame, PipelineModel]:
+    """Cross-validate the text classifier in every setting; also fit the best one on all rows.
+
+    The first result has one row for each setting: ``buckets``, ``regularisation``, the number of
+    ``reviews``, the mean ``auc`` over the folds, and whether it was ``chosen``.  A row's fold is a hash of
+    its ``key``, so all settings and all reruns share the folds.
+    """
+    pipeline = text_pipeline()
+    hashing, regression = pipeline.getStages()[1:]
+    grid = ParamGridBuilder().addGrid(hashing.numFeatures, buckets).addGrid(regression.regParam, regularisation).build()
+    validator = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(numBins=0),  # 0 keeps every score apart
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=len(grid),
+    )
+    folded = labelled.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(folds)).cast("int"))
+    model = validator.fit(folded)
+    rows, aucs = labelled.count(), [float(a) for a in model.avgMetrics]
+    best = aucs.index(max(aucs))
+    tried = [
+        (setting[hashing.numFeatures], setting[regression.regParam], rows, auc, n == best)
+        for n, (setting, auc) in enumerate(zip(grid, aucs, strict=True))
+    ]
+    schema = "buckets int, regularisation double, reviews bigint, auc double, chosen boolean"
+    return labelled.sparkSession.createDataFrame(tried, schema), model.bestModel
+
+
 def save_pipeline(pipeline: Pipeline, model: PipelineModel, unfitted_path: str, fitted_path: str) -> None:
     """Save the unfitted and the fitted pipeline, replacing earlier saves at those paths."""
     pipeline.write().overwrite().save(unfitted_path)

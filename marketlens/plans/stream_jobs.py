@@ -154,6 +154,27 @@ def kafka_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, out, "partition int, offset bigint, value string")
 
 
+def message_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all topics of the message log in one table, each message once, and account for each partition.
+
+    ``missing`` is the number of offsets between the first and the last that hold no landed message.
+    """
+    out, ck = _dirs(spark, "message_landing")
+    messages = _messages(spark, tables_dir).select(*SCHEMAS["kafka_messages"].fieldNames())
+    Q.run(spark, Q.start_append_table(messages, out, ck))
+    account = read_stored(spark, out, SCHEMAS["kafka_messages"]).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.max("timestamp").alias("last_time"),
+    )
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")
+    return account.select(
+        "topic", "partition", "messages", "null_values", "first_offset", "last_offset", missing.alias("missing"), "last_time"
+    )
+
+
 def kafka_subscribe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the topics 'user-keys,search-text' with key and value as text, in two-second batches."""
     out, ck = _dirs(spark, "kafka_subscribe")
@@ -312,6 +333,13 @@ KAFKA_REPLAY_SQL = """
 SELECT partition, "offset", decode(value) AS value FROM kafka_messages WHERE topic = 'search-text'
 """
 
+MESSAGE_LANDING_SQL = """
+SELECT topic, partition, count(*) AS messages, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing, max(timestamp) AS last_time
+FROM kafka_messages GROUP BY topic, partition
+"""
+
 KAFKA_SUBSCRIBE_SQL = """
 SELECT topic, partition, "offset", decode(key) AS key, decode(value) AS value
 FROM kafka_messages WHERE topic IN ('user-keys', 'search-text')

@@ -24,13 +24,12 @@ def kafka_options(
     """Source options: brokers, subscribed topics and where a first start begins.
 
     Offsets after the first start come from the query's checkpoint, not from the consumer group, so the
-    consumer settings ``auto.offset.reset`` and ``enable.auto.commit`` are not used.
+    consumer settings ``auto.offset.reset`` and ``enable.auto.commit`` are not used.  Without ``topics``
+    all topics are read, but for the broker's own, whose names start with two underscores.
     """
-    opts = {
-        "kafka.bootstrap.servers": brokers,
-        "subscribe": ",".join(topic_list(topics)),
-        "startingOffsets": starting_offsets,
-    }
+    names = topic_list(topics)
+    opts = {"kafka.bootstrap.servers": brokers, "startingOffsets": starting_offsets}
+    opts |= {"subscribe": ",".join(names)} if names else {"subscribePattern": "(?!__).*"}
     opts.update(extra)
     return opts
 
