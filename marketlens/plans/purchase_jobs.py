@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.operators import forecast as FC
+from marketlens.operators import models as M
 from marketlens.operators import purchases as P
 from marketlens.operators.ingest import valid_behavior
 from marketlens.sources.tables import read_parquet, read_table, write_parquet
@@ -31,6 +36,32 @@ def user_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.user_recommendations(bought, P.also_bought(bought), read_table(spark, tables_dir, "item_catalog"))
 
 
+#: The log's first and last whole day.
+FIRST_DAY, LAST_DAY = dt.date(2014, 11, 18), dt.date(2014, 12, 18)
+
+
+def next_day_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each recently active user buys an item on sale, on the log's last day and the day after.
+
+    The last day is a back-test and tells what was ``bought``; for the day after that is null.  Each day has
+    its own model, learned from earlier days only, saved, and loaded again to score.
+    """
+    base = new_run_dir(spark, "next_day_purchases")
+    events, items = (read_table(spark, tables_dir, name) for name in ("behavior_log", "item_catalog"))
+    pairs = FC.pair_days(events.join(items.select("item_id"), "item_id", "left_semi"))
+    write_parquet(pairs, f"{base}/pairs")
+    pairs = read_parquet(spark, f"{base}/pairs", pairs.schema)
+    first = FIRST_DAY + dt.timedelta(days=FC.DAYS_BEFORE)
+    forecasts = []
+    for day in (LAST_DAY, LAST_DAY + dt.timedelta(days=1)):
+        model = f"{base}/model-{day}"
+        FC.forecast_pipeline().fit(FC.rows_before(pairs, first, day)).write().save(model)
+        scored = M.positive_probability(M.load_model(model).transform(pairs.where(F.col("day") == F.lit(day))))
+        known = F.when(F.col("day") <= F.lit(LAST_DAY), F.col("bought"))
+        forecasts.append(scored.select("day", "user_id", "item_id", "probability", known.alias("bought")))
+    return forecasts[0].unionByName(forecasts[1])
+
+
 # DuckDB statements stating what the jobs above return.
 CONVERSION_FUNNEL_SQL = """
 WITH v AS (

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from oracle import assert_same_rows, duck
 
+from marketlens.operators import forecast as FC
 from marketlens.operators import purchases as P
 from marketlens.plans import purchase_jobs as pj
 from marketlens.plans import stream_jobs as sj
@@ -62,3 +63,25 @@ def test_review_model_selection_saves_the_best(spark, sf001):
     assert {r.reviews for r in rows} == {duck(sf001).execute("SELECT count(*) FROM item_reviews WHERE label IS NOT NULL AND text IS NOT NULL").fetchone()[0]}
     model = xj.selected_review_model(spark, sf001)
     assert xj.score_reviews(spark, xj._reviews(spark, sf001), model).count() > 0
+
+
+def test_forecast_ranks_purchases_first(spark, data_root):
+    rows = pj.next_day_purchases_job(spark, f"{data_root}/sf0.1").toPandas()
+    pairs = duck(f"{data_root}/sf0.1").execute("""
+        SELECT DISTINCT d, user_id, item_id FROM behavior_log, (VALUES (DATE '2014-12-18'), (DATE '2014-12-19')) t(d)
+        WHERE time::DATE IN (d - 1, d - 2) AND item_id IN (SELECT item_id FROM item_catalog)""").fetchall()
+    assert sorted(zip(rows["day"], rows["user_id"], rows["item_id"], strict=True)) == sorted(pairs)
+    tested = rows[rows["day"] == dt.date(2014, 12, 18)]
+    assert rows["bought"].isna().sum() == len(rows) - len(tested)
+    bought = tested["bought"].astype(bool)
+    ranks, n = tested["probability"].rank(), bought.sum()
+    auc = (ranks[bought].sum() - n * (n + 1) / 2) / (n * (len(tested) - n))
+    assert auc >= 0.7
+    assert bought.mean() / 2 <= tested["probability"].mean() <= 2 * bought.mean()
+
+
+def test_forecast_does_not_see_its_own_day(spark):
+    log = [(1, 10, 1, dt.datetime(2014, 12, 1, 20)), (1, 10, 4, dt.datetime(2014, 12, 2, 9)), (1, 11, 4, None)]
+    got = FC.pair_days(spark.createDataFrame(log, "user_id long, item_id long, behavior_type int, time timestamp_ntz"))
+    rows = {r.day.day: (r.is_browse_1 > 0, r.is_buy_1 > 0, r.hours_ago, r.bought) for r in got.collect()}
+    assert rows == {2: (True, False, 4.0, True), 3: (False, True, 15.0, False), 4: (False, False, 39.0, False)}
