@@ -3,8 +3,8 @@
     spark-submit corpus_pipeline.py <tables_dir> <out_path>
 
 Each stage takes (spark, docs, tables_dir) and returns documents for the next one; the last returns the
-packed sequences' pieces.  Stages are stored in the shared work folder, so a lost executor costs no more
-than the stage it worked on.
+packed sequences' pieces with their token ids.  Stages are stored in the shared work folder, so a lost
+executor costs no more than the stage it worked on.
 """
 
 from __future__ import annotations

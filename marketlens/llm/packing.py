@@ -117,20 +117,22 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer, length)
-    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(landed(pieces, "pieces"), length).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    """Each piece of each document with its token ids and its place in the packed sequences.
+
+    The pieces of one ``sequence_id``, joined by ``offset``, are that sequence's ids.
+    """
+    return pack(landed(token_pieces(docs, tokenizer, length), "pieces"), length).select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"
     )
 
 
 def packed_sequences_job(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens.
+    """All documents packed into sequences of 2,048 tokens; a checksum stands for each packed piece's ids.
 
     ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
-    return packed_documents(documents(spark, tables_dir), tokenizer_text(tokenizer_path or default_tokenizer()))
+    packed = packed_documents(documents(spark, tables_dir), tokenizer_text(tokenizer_path or default_tokenizer()))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def default_tokenizer() -> str:

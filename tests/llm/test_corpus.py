@@ -53,7 +53,10 @@ def test_shared_passage_is_found_and_cut_once(docs, none):
 def test_packed_pieces_hold_each_id_once(docs, none):
     text = packing.tokenizer_text(packing.default_tokenizer())
     rows = packing.packed_documents(docs, text, 256).collect()
+    encode = tokens.WordEncoder(text)
     for doc in docs.collect():
+        ids = b"".join(bytes(r.ids) for r in sorted((r for r in rows if r.doc_id == doc.doc_id), key=lambda r: r.start))
+        assert ids == encode(doc.text or "") + (1).to_bytes(4, "little")
         pieces = sorted(r.start for r in rows if r.doc_id == doc.doc_id)
         length = {r.start: r.length for r in rows if r.doc_id == doc.doc_id}
         assert pieces[0] == 0 and all(a + length[a] == b for a, b in zip(pieces, pieces[1:]))
