@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from marketlens.workspace import new_run_dir
+
+#: Tasks that a new shard is dealt to, and so its files at most.
+SHARD_PARTS = 8
+
 
 def cheapest_flow(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """The cheapest amounts to send from each supply to each demand, both adding up to the same total.
@@ -113,12 +118,14 @@ def reshard(
         list(zip(old.tolist(), block.tolist(), new.tolist(), first, strict=True)),
         "_old int, _block int, shard int, _first long",
     )
-    inside = F.row_number().over(W.partitionBy("_old", "_block").orderBy("doc_id", "size"))
+    # Dealt by shard, rows are numbered and written after one shuffle.
+    inside = F.row_number().over(W.partitionBy("shard", "_part", "_old", "_block").orderBy("doc_id", "size"))
     return (
-        cut.withColumn("_inside", inside)
-        .join(F.broadcast(plan), ["_old", "_block"])
-        .withColumn("slot", F.col("_first") + F.col("_inside") - 1)
-        .drop("_old", "_block", "_first", "_inside")
+        cut.join(F.broadcast(plan), ["_old", "_block"])
+        .withColumn("_part", F.col("_block") % SHARD_PARTS)
+        .repartition("shard", "_part")
+        .withColumn("slot", F.col("_first") + inside - 1)
+        .drop("_old", "_block", "_first", "_part")
     )
 
 
@@ -134,21 +141,28 @@ def rewrite_shards(placed: DataFrame, old_shards: int, path: str) -> list[int]:
         for shard in (row.old_shard or 0, row.shard)
     }
     affected = placed.where(F.col("shard").isin(sorted(changed)) if changed else F.lit(False))
-    affected.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    affected.write.partitionBy("shard").parquet(path)
     return sorted(set(range(old_shards)) - changed)
 
 
-def stored_documents(docs: DataFrame) -> DataFrame:
-    """What sharding needs of each document: ``size`` (UTF-8 bytes of the text, plus 16 for the row) and
-    ``text_crc32``; a null text has no bytes."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.withColumns({"size": F.octet_length(text).cast("long") + 16, "text_crc32": F.crc32(text.cast("binary"))})
-
-
 def reshard_documents(docs: DataFrame, old_shards: int, shards: int) -> DataFrame:
-    """Documents with an ``old_shard``, dealt out to ``shards`` shards of equal size."""
-    placed = reshard(docs, old_shards, [1.0] * shards)
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "old_shard",
+    """Write documents with an ``old_shard`` to ``shards`` shards of equal size, and list what these hold.
+
+    The shards that change are written, with all columns, to the work folder and read back; the others are
+    read where they are.  ``size`` is the UTF-8 bytes of the stored text, plus 16 for the row; a null text
+    has no bytes.
+    """
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long") + 16
+    whole = F.struct(*docs.drop("shard", "slot").columns).alias("row")
+    placed = reshard(docs.select("doc_id", "old_shard", size.alias("size"), whole), old_shards, [1.0] * shards)
+    placed = placed.select("row.*", "shard", "slot")
+    path = new_run_dir(docs.sparkSession, "shards")
+    kept = rewrite_shards(placed, old_shards, path)
+    stored = docs.sparkSession.read.schema(placed.schema).parquet(path)
+    if kept:
+        stored = stored.unionByName(placed.where(F.col("shard").isin(kept)))
+    return stored.select(
+        "doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard",
     )

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -171,6 +172,18 @@ def test_resharding_moves_little_and_balances(spark):
     assert reshard.reshard(rows.limit(0), 3, [1.0] * 4).count() == 0
 
 
+def test_new_shards_hold_every_text(spark, docs, none, scratch):
+    old = docs.withColumn("old_shard", F.when(F.col("doc_id") < 9, 0).otherwise(1))
+    rows = reshard.reshard_documents(old, 2, 3).collect()
+    text = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(t) + 16, zlib.crc32(t)) for i, t in text.items()}
+    assert len(rows) == len(text) and reshard.reshard_documents(none.withColumn("old_shard", F.lit(0)), 2, 3).count() == 0
+    placed = old.withColumn("shard", F.when(F.col("doc_id") == 3, 2).otherwise(F.col("old_shard")))
+    assert reshard.rewrite_shards(placed, 2, f"{scratch}/shards") == [1]
+    written = spark.read.parquet(f"{scratch}/shards").collect()
+    assert {r.doc_id: (r.shard, r.text) for r in written} == {r.doc_id: (r.shard, r.text) for r in placed.where("shard != 1").collect()}
+
+
 def test_flow_prefers_cheap_moves():
     flow = reshard.cheapest_flow(np.array([6.0, 2.0]), np.array([3.0, 5.0]), np.array([[0.0, 5.0], [1.0, 0.0]]))
     assert flow.tolist() == [[3.0, 3.0], [0.0, 2.0]]
