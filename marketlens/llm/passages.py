@@ -58,6 +58,7 @@ def pair_digests(text: bytes) -> np.ndarray:
 def shared_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``marks`` and ``cuts`` for documents with a pair of chunks that another document has too.
 
+    Each different text of a ``doc_id`` has a row of its own; ``version`` is the text's hash.
     A mark is the pair's number in the document and the smallest ``doc_id`` that has it.  ``cuts`` gives
     for each chunk the bytes from the last chunk's start, its own bytes, and its words.
     """
@@ -71,21 +72,22 @@ def shared_chunks(docs: DataFrame) -> DataFrame:
             ends = np.cumsum([0] + [len(s) for s, _, _ in found])
             flat = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int32)) for x in steps], fields=list(cut))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([pair_digests(t) for t in texts], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
-                ["doc_id", "pairs", "cuts"],
+                [batch["doc_id"], batch["version"], pa.array([pair_digests(t) for t in texts], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
+                ["doc_id", "version", "pairs", "cuts"],
             )
 
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
-    kind = "doc_id long, pairs array<long>, cuts array<struct<step:int,size:int,words:int>>"
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    kind = "doc_id long, version long, pairs array<long>, cuts array<struct<step:int,size:int,words:int>>"
     found = landed(texts.mapInArrow(digest, kind), "chunks")
-    pairs = found.select("doc_id", F.posexplode("pairs").alias("place", "pair"))
+    pairs = found.select("doc_id", "version", F.posexplode("pairs").alias("place", "pair"))
     owners = pairs.groupBy("pair").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
     marks = (
         pairs.join(owners.drop("last"), "pair")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "owner"))).alias("marks"))
+        .groupBy("doc_id", "version")
+        .agg(F.sort_array(F.collect_set(F.struct("place", "owner"))).alias("marks"))
     )
-    return marks.join(found.select("doc_id", "cuts").dropDuplicates(["doc_id"]), "doc_id")
+    key = ["doc_id", "version"]
+    return marks.join(found.select(*key, "cuts").dropDuplicates(key), key)
 
 
 def passages(cuts: list, marks: list) -> list[tuple[int, int, int, int]]:
@@ -116,7 +118,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     ``start`` and ``length`` are in bytes of the UTF-8 text.  The document with the smallest ``doc_id``
     keeps a passage (``removed`` is false there), and the others name it as ``kept_in``.  Repeats within
-    one document are none; rows that share a ``doc_id`` count as one document.  Null and empty texts
+    one document are none; rows that share a ``doc_id`` count as one document, and each of its different texts is
+    listed once.  Null and empty texts
     have no passages.  Passages can lose some words at either end, up to the next cuts.
     """
     def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,9 +147,9 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
 
         return pd.Series([cut(*row) for row in zip(doc_id, text, marks, cuts, strict=True)], dtype=object)
 
-    marks = shared_chunks(docs).select(F.col("doc_id").alias("_id"), F.col("marks").alias("_marks"), F.col("cuts").alias("_cuts"))
-    joined = docs.join(marks, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", rest("doc_id", "text", "_marks", "_cuts")).drop("_id", "_marks", "_cuts")
+    marks = shared_chunks(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("marks").alias("_marks"), F.col("cuts").alias("_cuts"))
+    joined = docs.join(marks, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
+    return joined.withColumn("text", rest("doc_id", "text", "_marks", "_cuts")).drop("_id", "_version", "_marks", "_cuts")
 
 
 def shared_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,6 +51,18 @@ def test_shared_passage_is_found_and_cut_once(docs, none):
     assert passages.shared_passages(none).count() == 0 and passages.without_shared_passages(none).count() == 0
 
 
+def test_repeated_rows_are_cut_like_single_ones(docs):
+    other = words(30, 8) + " " + words(60, 3) + " " + words(40, 9)
+    again = docs.where("doc_id = 10")
+    rows = docs.unionByName(again).unionByName(again.withColumn("text", F.lit(other)))
+    single = {r.text for r in passages.without_shared_passages(docs).where("doc_id = 10").collect()}
+    cut = Counter(r.text for r in passages.without_shared_passages(rows).where("doc_id = 10").collect())
+    assert len(cut) == 2 and {t for t, n in cut.items() if n == 2} == single
+    rest = next(t for t, n in cut.items() if n == 1)
+    assert other.startswith(rest[:170]) and rest.endswith(words(40, 9)[-200:]) and words(60, 3)[60:300] not in rest
+    assert passages.shared_passages(rows).where("doc_id = 10").count() == 2
+
+
 def test_packed_pieces_hold_each_id_once(docs, none):
     text = packing.tokenizer_text(packing.default_tokenizer())
     rows = packing.packed_documents(docs, text, 256).collect()
