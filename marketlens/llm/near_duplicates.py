@@ -1,8 +1,7 @@
 """Join near-duplicate texts: those whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-A MinHash LSH forest proposes candidates.  Each tree is a trie of signature prefixes; a search starts
-with the whole signature and shortens the prefix that must match until the chance to meet a text of the
-wanted similarity in any tree reaches the target recall.  Candidates are then compared exactly.
+MinHash signatures in fixed bands propose candidates: texts with an equal band meet.  The bands are as long
+as the target recall at the wanted similarity allows.  Candidates are then compared exactly.
 
 Equal texts are joined first and count as one.  Candidates meet in groups, and a group's comparisons run
 in tiles of bounded size that give each text's number of links and one way to its class, never a row for
