@@ -1,8 +1,9 @@
 """Find passages that several documents share, and cut all copies but one.
 
-Texts are cut into chunks at places that their own content defines: a gear rolling hash over the last 32
+Texts are cut into chunks at places that their own content defines: a gear rolling hash over the last 16
 bytes decides at each word's end.  So an insertion moves the cuts near it only, and the chunks of a copied
-passage are the same wherever it stands.  Equal chunks are found by their digests.
+passage are the same wherever it stands.  A chunk's digest covers the words from its start on, as many as a
+passage must have, so that short phrases never match.
 """
 
 from __future__ import annotations
@@ -13,115 +14,110 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, landed
-from marketlens.llm.hashing import mixed, run_hashes, word_bounds, word_hashes
+from marketlens.llm.hashing import run_hashes, word_bounds, word_hashes
 
-CHUNK_WORDS = 4  # on average
-#: A passage of 50 words keeps at least about so many in whole chunks.
-SHARED_WORDS = 30
+CHUNK_WORDS = 3  # on average
+#: Words that a digest covers.  A passage of 50 words holds a chunk's start early enough in 98 of 100 cases, and
+#: one of up to 40 words almost never does.
+SHARED_WORDS = 38
 
 _BLANK_AS_SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, np.uint32)
 
 
-def chunks(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each chunk in bytes, and the number of its first word."""
-    starts, ends = word_bounds(text)
-    if not len(starts):
-        return starts, ends, starts
+def chunk_starts(text: bytes, ends: np.ndarray) -> np.ndarray:
+    """The numbers of the words that begin a chunk; ``ends`` has the byte after each word."""
     gear = _GEAR[np.frombuffer(text.translate(_BLANK_AS_SPACE), np.uint8)]
-    for step in (1, 2, 4, 8, 16):  # after these, each place has the sum of 32 bytes, each shifted by its age
+    for step in (1, 2, 4, 8):  # after these, each place has the sum of 16 bytes, each shifted by its age
         older = gear[:-step] << np.uint32(step)
         gear = np.concatenate([gear[:step], gear[step:] + older])
-    cut = gear[ends - 1] < 2**32 // CHUNK_WORDS
-    cut[-1] = True
-    last = np.flatnonzero(cut)
-    first = np.append(0, last[:-1] + 1)
-    return starts[first], ends[last], np.append(first, len(starts))
-
+    return np.append(0, np.flatnonzero(gear[ends[:-1] - 1] < 2**32 // CHUNK_WORDS) + 1)
 
-def pair_digests(text: bytes) -> np.ndarray:
-    """A digest of every two neighbouring chunks.
 
-    Pairs tell a longer passage from short phrases that are common each on its own.
-    """
-    first = chunks(text)[2][:-1]
-    if not len(first):
-        return np.zeros(0, np.int64)
-    words = word_hashes(text)  # so that other blanks between the words make no difference
-    place = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
-    return run_hashes(np.add.reduceat(mixed(words + place.astype(np.uint64)), first), 2).view(np.int64)
+def digests(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each chunk with enough words from its start on: their digest, start and end in bytes, and the first
+    word's number.  Blanks between words make no difference to a digest."""
+    starts, ends = word_bounds(text)
+    if len(starts) < SHARED_WORDS:
+        return (np.zeros(0, np.int64),) * 4
+    first = chunk_starts(text, ends)
+    first = first[first <= len(starts) - SHARED_WORDS]
+    return run_hashes(word_hashes(text), SHARED_WORDS)[first].view(np.int64), starts[first], ends[first + SHARED_WORDS - 1], first
 
 
 def shared_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``marks`` and ``cuts`` for documents with a pair of chunks that another document has too.
+    """``doc_id``, ``version``, ``marks`` and ``cuts`` for documents with a digest that another document has too.
 
-    Each different text of a ``doc_id`` has a row of its own; ``version`` is the text's hash.
-    A mark is the pair's number in the document and the smallest ``doc_id`` that has it.  ``cuts`` gives
-    for each chunk the bytes from the last chunk's start, its own bytes, and its words.
+    Each different text of a ``doc_id`` has a row of its own; ``version`` is the text's hash.  A mark is the
+    number of a shared chunk in the document and the ``doc_id`` that keeps its words: of all documents with that
+    digest the one with the most shared chunks around it, the smallest id if several have as many.  So a
+    document that holds a passage whole goes before one with a part of it.  ``cuts`` gives for each chunk the
+    bytes and words since the last chunk's start, and the bytes that its digest covers.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = pa.struct([("step", pa.int32()), ("size", pa.int32()), ("words", pa.int32())])
         for batch in batches:
-            texts = [t.as_py() for t in batch["text"].cast(pa.binary())]
-            found = [chunks(t) for t in texts]
-            steps = [np.diff(s, prepend=0) for s, _, _ in found], [e - s for s, e, _ in found], [np.diff(w) for _, _, w in found]
-            ends = np.cumsum([0] + [len(s) for s, _, _ in found])
-            flat = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int32)) for x in steps], fields=list(cut))
+            found = [digests(t.as_py()) for t in batch["text"].cast(pa.binary())]
+            ends = pa.array(np.cumsum([0] + [len(f[0]) for f in found]), pa.int32())
+            columns = [[np.diff(s, prepend=0) for _, s, _, _ in found], [e - s for _, s, e, _ in found], [np.diff(w, prepend=0) for *_, w in found]]
+            flat = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int32)) for x in columns], fields=list(cut))
+            keys = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([f[0] for f in found])))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["version"], pa.array([pair_digests(t) for t in texts], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
-                ["doc_id", "version", "pairs", "cuts"],
+                [batch["row"], batch["doc_id"], batch["version"], keys, pa.ListArray.from_arrays(ends, flat)], ["row", "doc_id", "version", "keys", "cuts"]
             )
 
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-    kind = "doc_id long, version long, pairs array<long>, cuts array<struct<step:int,size:int,words:int>>"
+    texts = docs.where("text is not null").select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
+    )
+    kind = "row long, doc_id long, version long, keys array<long>, cuts array<struct<step:int,size:int,words:int>>"
     found = landed(texts.mapInArrow(digest, kind), "chunks")
-    pairs = found.select("doc_id", "version", F.posexplode("pairs").alias("place", "pair"))
-    owners = pairs.groupBy("pair").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
+    places = found.select("row", "doc_id", F.posexplode("keys").alias("place", "key"))
+    repeated = places.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
+    in_order = W.partitionBy("row").orderBy("place")
+    apart = F.coalesce(F.col("place") - F.lag("place").over(in_order) > SHARED_WORDS // CHUNK_WORDS, F.lit(False))
+    runs = places.join(repeated, "key").withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
+    runs = landed(runs.withColumn("length", F.count("*").over(W.partitionBy("row", "run"))).drop("apart", "run"), "shared_chunks")
+    keepers = runs.groupBy("key").agg(F.max(F.struct("length", (-F.col("doc_id")).alias("minus_id"))).alias("best"))
     marks = (
-        pairs.join(owners.drop("last"), "pair")
-        .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "owner"))).alias("marks"))
+        runs.select("row", "place", "key")
+        .join(keepers.select("key", (-F.col("best.minus_id")).alias("owner")), "key")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "owner"))).alias("marks"))
     )
-    key = ["doc_id", "version"]
-    return marks.join(found.select(*key, "cuts").dropDuplicates(key), key)
+    return marks.join(found.select("row", "doc_id", "version", "cuts"), "row").drop("row").dropDuplicates(["doc_id", "version"])
 
 
 def passages(cuts: list, marks: list) -> list[tuple[int, int, int, int]]:
     """Start and end in bytes, number of words and owner of the shared passages of one text.
 
-    Marks in a row are one shared stretch, and count if it is long enough; each part of it with another
-    owner is a passage.
+    Marked chunks with one owner are one passage if their digests' words touch.
     """
     step, size, count = (np.array([c[k] for c in cuts], np.int64) for k in ("step", "size", "words"))
-    starts, words = np.cumsum(step), np.append(0, np.cumsum(count))
-    ends = starts + size
+    starts, words = np.cumsum(step), np.cumsum(count)
     place, owner = (np.array([m[k] for m in marks], np.int64) for k in ("place", "owner"))
-    gap = np.diff(place, prepend=-9) != 1
-    stretch = np.cumsum(gap) - 1
-    first, last = place, np.minimum(place + 1, len(starts) - 1)
-    begin, final = np.flatnonzero(gap), np.append(np.flatnonzero(gap)[1:], len(place)) - 1
-    long_enough = (words[last[final] + 1] - words[first[begin]] >= SHARED_WORDS)[stretch]
-    new = np.flatnonzero(gap | (np.diff(owner, prepend=-1) != 0))
+    new = (words[place[1:]] > words[place[:-1]] + SHARED_WORDS) | (owner[1:] != owner[:-1])
+    first = np.append(0, np.flatnonzero(new) + 1)
     return [
-        (int(starts[first[a]]), int(ends[last[b]]), int(words[last[b] + 1] - words[first[a]]), int(owner[a]))
-        for a, b in zip(new, np.append(new[1:], len(place)) - 1, strict=True)
-        if long_enough[a]
+        (int(starts[a]), int(starts[b] + size[b]), int(words[b] - words[a] + SHARED_WORDS), int(who))
+        for a, b, who in zip(place[first], place[np.append(first[1:], len(place)) - 1], owner[first], strict=True)
     ]
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
     """One row for each passage of a document that another document has too.
 
-    ``start`` and ``length`` are in bytes of the UTF-8 text.  The document with the smallest ``doc_id``
-    keeps a passage (``removed`` is false there), and the others name it as ``kept_in``.  Repeats within
-    one document are none; rows that share a ``doc_id`` count as one document, and each of its different texts is
-    listed once.  Null and empty texts
-    have no passages.  Passages can lose some words at either end, up to the next cuts.
+    ``start`` and ``length`` are in bytes of the UTF-8 text.  A document that holds a passage whole keeps it
+    (``removed`` is false there), the one with the smallest ``doc_id`` if several do, and the others name it as
+    ``kept_in``.  Repeats within one document are none; rows that share a ``doc_id`` count as one document, and
+    each of its different texts is listed once.  Null and empty texts have no passages, nor have documents
+    without an id.  Passages can lose a few words at either end, up to the next chunk's start.
     """
+
     def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [(r.doc_id, a, b - a, n, owner, owner != r.doc_id) for r in rows.itertuples() for a, b, n, owner in passages(r.cuts, r.marks)]
@@ -131,7 +127,10 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
 
 def without_shared_passages(docs: DataFrame) -> DataFrame:
-    """All documents, with passages that an earlier document has cut from their ``text``."""
+    """All documents, with passages that another document keeps cut from their ``text``.
+
+    Documents without an id stay as they are.
+    """
 
     @F.pandas_udf("string")
     def rest(doc_id: pd.Series, text: pd.Series, marks: pd.Series, cuts: pd.Series) -> pd.Series:
