@@ -17,9 +17,9 @@ def some_words(rng: random.Random, n: int) -> list[str]:
 
 @pytest.fixture(scope="module")
 def texts():
-    """Forty passages of 38 to 120 words, each in two or three documents, and 25 words of each in an earlier one."""
+    """Forty passages of 25 to 120 words, each in two or three documents, and 25 words of each in an earlier one."""
     rng = random.Random(4)
-    known = [some_words(rng, rng.choice([25, 35, 60, 80, 120])) for _ in range(40)]
+    known = [some_words(rng, rng.choice([25, 32, 60, 80, 120])) for _ in range(40)]
     found = {i: some_words(rng, 30) + p[5:30] + some_words(rng, 30) for i, p in enumerate(known)}
     for i, p in enumerate(known):
         for copy in range(rng.choice([2, 3])):
@@ -41,7 +41,7 @@ def test_documents_with_a_common_run_are_found(spark, texts):
     found = {r.doc_id for r in passages.shared_passages(rows).collect()}
     longest = {i: max(longest_common_run(t, other) for j, other in docs.items() if j != i and j // 10 == i // 10 or j + 100 == i) for i, t in docs.items() if i >= 100}
     assert {i for i, n in longest.items() if n >= 58} <= found
-    assert not {i for i in docs if longest.get(i, 0) < 38} & found
+    assert not {i for i in docs if longest.get(i, 0) < passages.SHARED_WORDS} & found
 
 
 def test_each_passage_stays_whole_in_one_document(spark, texts):
