@@ -54,11 +54,16 @@ def forecast_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", weightCol="pairs", maxIter=50),
         ]
     )
 
 
 def rows_before(pairs: DataFrame, first: dt.date, day: dt.date) -> DataFrame:
-    """Training rows for a forecast of ``day``: earlier days only, from ``first`` on."""
-    return pairs.where((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(day))).withColumn("label", F.col("bought").cast("double"))
+    """Training rows for a forecast of ``day``: earlier days only, from ``first`` on.
+
+    Most pairs have a few actions and agree in all features.  Such ``pairs`` are one row with their number as
+    weight, which gives the same model from far fewer rows.
+    """
+    rows = pairs.where((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(day)))
+    return rows.groupBy(*FEATURES, F.col("bought").cast("double").alias("label")).agg(F.count("*").cast("double").alias("pairs"))

@@ -44,13 +44,34 @@ def association_rules(model: FPGrowthModel) -> DataFrame:
     )
 
 
+def rule_index(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """Each rule under one item of its antecedent, the one in the fewest baskets: (item, antecedent, consequent).
+
+    ``itemsets`` (items, freq) must hold the single items of the antecedents.  A basket can match a rule only
+    if it holds that item, and few baskets do.
+    """
+    single = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    parts = rules.select("antecedent", F.col("consequent")[0].alias("consequent"), F.explode("antecedent").alias("item"))
+    rarest = F.min_by("item", F.struct("freq", "item")).alias("item")
+    return parts.join(single, "item").groupBy("antecedent", "consequent").agg(rarest)
+
+
+def suggest_items(index: DataFrame, baskets: DataFrame, key: str = "basket_id") -> DataFrame:
+    """Per basket: its items and the consequents of matching rules it does not hold, both sorted.
+
+    ``index`` comes from :func:`rule_index`.  A basket meets only the rules of its own items, and the rest of
+    the rule is checked in the row.  Rules stay distributed.  Rows that agree in ``key`` and items are one basket.
+    """
+    held = baskets.select(key, F.array_sort("items").alias("items"))
+    met = held.withColumn("item", F.explode_outer("items")).join(index, "item", "left")
+    whole = F.size(F.array_except("antecedent", "items")) == 0
+    new = F.when(whole & ~F.array_contains("items", F.col("consequent")), F.col("consequent"))
+    return met.groupBy(key, "items").agg(F.array_sort(F.collect_set(new)).alias("prediction"))
+
+
 def basket_predict(model: FPGrowthModel, baskets: DataFrame, key: str = "basket_id") -> DataFrame:
-    """Per basket: its items and the consequents of matching rules it does not hold, both sorted."""
-    return model.transform(baskets.select(key, "items")).select(
-        key,
-        F.array_sort("items").alias("items"),
-        F.array_sort(F.coalesce(F.col("prediction"), F.array().cast("array<string>"))).alias("prediction"),
-    )
+    """Per basket: its items and the consequents of the model's matching rules it does not hold, both sorted."""
+    return suggest_items(rule_index(association_rules(model), frequent_itemsets(model)), baskets, key)
 
 
 def rules_from_itemsets(itemsets: DataFrame, min_confidence: float = 0.8) -> DataFrame:

@@ -72,12 +72,13 @@ def text_pipeline(
 
 def select_text_model(
     labelled: DataFrame, key: str, buckets: list[int], regularisation: list[float], folds: int = 3, seed: int = 0
-) -> tuple[DataFrame, PipelineModel]:
+) -> tuple[DataFrame, PipelineModel | None]:
     """Cross-validate the text classifier in every setting; also fit the best one on all rows.
 
     The first result has one row for each setting: ``buckets``, ``regularisation``, the number of
     ``reviews``, the mean ``auc`` over the folds, and whether it was ``chosen``.  A row's fold is a hash of
-    its ``key``, so all settings and all reruns share the folds.
+    its ``key``, so all settings and all reruns share the folds.  With too few rows to fill the folds nothing
+    can be compared: the result is empty, and there is no model.
     """
     pipeline = text_pipeline()
     hashing, regression = pipeline.getStages()[1:]
@@ -91,6 +92,9 @@ def select_text_model(
         parallelism=len(grid),
     )
     folded = labelled.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(folds)).cast("int"))
+    schema = "buckets int, regularisation double, reviews bigint, auc double, chosen boolean"
+    if folded.select("fold").distinct().count() < folds:
+        return labelled.sparkSession.createDataFrame([], schema), None
     model = validator.fit(folded)
     rows, aucs = labelled.count(), [float(a) for a in model.avgMetrics]
     best = aucs.index(max(aucs))
@@ -98,7 +102,6 @@ def select_text_model(
         (setting[hashing.numFeatures], setting[regression.regParam], rows, auc, n == best)
         for n, (setting, auc) in enumerate(zip(grid, aucs, strict=True))
     ]
-    schema = "buckets int, regularisation double, reviews bigint, auc double, chosen boolean"
     return labelled.sparkSession.createDataFrame(tried, schema), model.bestModel
 
 

@@ -73,13 +73,11 @@ def spearman_matrix(df: DataFrame, features: str = "features", dimension: int |
     d = dimension if dimension is not None else df.select(F.max(F.size(features))).first()[0] or 0
     if d < 1:
         return df.sparkSession.createDataFrame([], "i int, j int, value double")
-    names = [f"v{k}" for k in range(d)]
-    rows = df.select(*[F.get(F.col(features), F.lit(k)).alias(name) for k, name in enumerate(names)]).dropna("any")
-    values = rows.select(F.posexplode(F.array(*names)).alias("component", "value"))
-    ranks = average_ranks(values)
-    for k, name in enumerate(names):
-        of_component = ranks.where(F.col("component") == k).select(
-            F.col("value").alias(name), F.col("rank").alias(f"r{k}")
-        )
-        rows = rows.join(of_component, name).drop(name)
-    return pearson_rows(rows, [F.col(f"r{k}") for k in range(d)])
+    parts = [F.get(F.col(features), F.lit(k)) for k in range(d)]
+    rows = df.select(*[part.alias(f"v{k}") for k, part in enumerate(parts)]).dropna("any")
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), F.array(*rows.columns).alias("parts"))
+    values = rows.select("row", F.posexplode("parts").alias("component", "value"))
+    ranked = values.join(average_ranks(values.drop("row")), ["component", "value"])
+    # One join serves all components; a row's ranks are then put together again in their order.
+    whole = ranked.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("component", "rank"))).alias("ranks"))
+    return pearson_rows(whole, [F.col("ranks")[k]["rank"] for k in range(d)])

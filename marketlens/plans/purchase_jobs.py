@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ def next_day_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance that each recently active user buys an item on sale, on the log's last day and the day after.
 
     The last day is a back-test and tells what was ``bought``; for the day after that is null.  Each day has
-    its own model, learned from earlier days only, saved, and loaded again to score.
+    its own model, learned from earlier days only, saved, and loaded again to score.  A day without earlier
+    ones to learn from has no forecast.
     """
     base = new_run_dir(spark, "next_day_purchases")
     events, items = (read_table(spark, tables_dir, name) for name in ("behavior_log", "item_catalog"))
@@ -54,12 +56,16 @@ def next_day_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = FIRST_DAY + dt.timedelta(days=FC.DAYS_BEFORE)
     forecasts = []
     for day in (LAST_DAY, LAST_DAY + dt.timedelta(days=1)):
-        model = f"{base}/model-{day}"
-        FC.forecast_pipeline().fit(FC.rows_before(pairs, first, day)).write().save(model)
+        model, known_rows = f"{base}/model-{day}", FC.rows_before(pairs, first, day).cache()
+        if known_rows.isEmpty():
+            continue
+        FC.forecast_pipeline().fit(known_rows).write().save(model)
+        known_rows.unpersist()
         scored = M.positive_probability(M.load_model(model).transform(pairs.where(F.col("day") == F.lit(day))))
         known = F.when(F.col("day") <= F.lit(LAST_DAY), F.col("bought"))
         forecasts.append(scored.select("day", "user_id", "item_id", "probability", known.alias("bought")))
-    return forecasts[0].unionByName(forecasts[1])
+    none = "day date, user_id bigint, item_id bigint, probability double, bought boolean"
+    return reduce(DataFrame.unionByName, forecasts) if forecasts else spark.createDataFrame([], none)
 
 
 # DuckDB statements stating what the jobs above return.

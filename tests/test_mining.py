@@ -102,3 +102,13 @@ def test_spearman_with_ties_a_constant_and_missing_arrays(spark):
     assert len(got) == 9 and [got[k, k] for k in range(3)] == [1.0, 1.0, 1.0]
     assert got[0, 1] == got[1, 0] == pytest.approx(-3.75 / 4.5)
     assert got[0, 2] is None and got[2, 1] is None
+
+
+def test_rules_stay_distributed_under_their_rarest_item(spark, sample_model):
+    baskets, model = sample_model
+    index = MN.rule_index(MN.association_rules(model), MN.frequent_itemsets(model))
+    assert {(tuple(r.antecedent), r.item) for r in index.collect()} >= {(("1", "5"), "5"), (("2", "5"), "5"), (("1", "2"), "1")}
+    assert index.count() == MN.association_rules(model).count()
+    odd = spark.createDataFrame([(1, ["5"]), (2, []), (3, ["x", "5", "1"])], "basket_id long, items array<string>")
+    got = {r.basket_id: (r["items"], r.prediction) for r in MN.suggest_items(index, odd).collect()}
+    assert got == {1: (["5"], ["1", "2"]), 2: ([], []), 3: (["1", "5", "x"], ["2"])}
