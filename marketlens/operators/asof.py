@@ -15,13 +15,17 @@ from marketlens.functions.text import tag_with_count
 from marketlens.operators.running import running_sum
 
 
-def count_at_or_before(main: DataFrame, side: DataFrame, order: str = "arrived", out: str = "n") -> DataFrame:
+def count_at_or_before(
+    main: DataFrame, side: DataFrame, order: str = "arrived", out: str = "n", weight: str | None = None
+) -> DataFrame:
     """``main`` with ``out`` = number of ``side`` rows whose ``order`` is <= the main row's.
 
+    ``weight`` names a column that tells how many rows a side row stands for.
+
     A side row at the same instant as a main row counts as earlier; repeated side rows count each time.
     A main row without an instant gets 0.
     """
-    side_n = side.groupBy(order).agg(F.count(F.lit(1)).alias("_n")).select(order, F.lit(0).alias("_kind"), "_n")
+    side_n = side.groupBy(order).agg(F.sum(F.col(weight) if weight else F.lit(1)).alias("_n")).select(order, F.lit(0).alias("_kind"), "_n")
     main_t = main.select(order).distinct().select(order, F.lit(1).alias("_kind"), F.lit(0).cast("bigint").alias("_n"))
     instants = side_n.unionByName(main_t).where(F.col(order).isNotNull())
     counted = (

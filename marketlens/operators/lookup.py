@@ -64,56 +64,3 @@ def lookup(
 def key_bucket(key: Column, buckets: int) -> Column:
     """The hash bucket of a row key, 0 .. buckets-1."""
     return F.pmod(F.xxhash64(key), F.lit(int(buckets))).cast("int")
-
-
-def write_cell_index(
-    cells: DataFrame,
-    path: str,
-    family: str = "cf",
-    qualifier: str = "ok",
-    buckets: int = 256,
-    mode: str = "errorifexists",
-) -> None:
-    """Write the newest value of one column per row key, partitioned by key bucket.
-
-    A lookup against this index reads only the buckets its keys fall in, instead of the whole cell
-    export; refresh it with ``mode="overwrite"`` (or into a new path) as often as values must be fresh.
-    """
-    newest = (
-        cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
-        .groupBy("row_key")
-        .agg(F.max_by("value", "version").alias("cell_value"), F.max("version").alias("version"))
-        .withColumn("key_bucket", key_bucket(F.col("row_key"), buckets))
-    )
-    newest.repartition("key_bucket").write.mode(mode).partitionBy("key_bucket").parquet(path)
-
-
-INDEX_SCHEMA = "row_key string, cell_value string, version bigint, key_bucket int"
-
-
-def lookup_indexed(
-    keys: DataFrame,
-    index_path: str,
-    buckets: int,
-    key: str = "row_key",
-    default: str = DEFAULT_VALUE,
-    out: str = "result",
-) -> DataFrame:
-    """Like :func:`lookup`, against an index written by :func:`write_cell_index` with ``buckets``.
-
-    The distinct buckets of the input keys (at most ``buckets`` small integers) are collected and used
-    as a partition filter, so the scan reads only those partitions of the index.
-    """
-    spark = keys.sparkSession
-    present = keys.where(F.col(key).isNotNull()).select(key_bucket(F.col(key), buckets).alias("b")).distinct()
-    needed = [r[0] for r in present.collect()]
-    index = (
-        spark.read.schema(INDEX_SCHEMA)
-        .parquet(index_path)
-        .where(F.col("key_bucket").isin(needed))
-        .select(F.col("row_key").alias("_index_key"), "cell_value")
-    )
-    joined = keys.join(index, keys[key] == index["_index_key"], "left")
-    return joined.select(
-        *[keys[c] for c in keys.columns], F.coalesce(F.col("cell_value"), F.lit(default)).alias(out)
-    )

@@ -122,29 +122,3 @@ def load_model(path: str) -> PipelineModel:
 def positive_probability(scored: DataFrame, probability: str = "probability") -> DataFrame:
     """Replace the probability vector with P(label = 1) as a double."""
     return scored.withColumn(probability, vector_to_array(F.col(probability)).getItem(1))
-
-
-REGISTRY_SCHEMA = "model_path string, saved_at timestamp"
-
-
-def register_model(spark: SparkSession, registry: str, model_path: str) -> None:
-    """Record a saved model in an append-only registry table; earlier entries and models stay."""
-    spark.createDataFrame([(model_path,)], "model_path string").select(
-        "model_path", F.current_timestamp().alias("saved_at")
-    ).write.mode("append").parquet(registry)
-
-
-def latest_model_path(spark: SparkSession, registry: str) -> str:
-    """Path of the most recently registered model; ``FileNotFoundError`` when none is registered."""
-    try:
-        row = (
-            spark.read.schema(REGISTRY_SCHEMA)
-            .parquet(registry)
-            .agg(F.max_by("model_path", "saved_at").alias("p"))
-            .first()
-        )
-    except Exception as e:  # the registry folder does not exist yet
-        raise FileNotFoundError(f"no model registered at {registry}") from e
-    if row is None or row.p is None:
-        raise FileNotFoundError(f"no model registered at {registry}")
-    return row.p

@@ -20,18 +20,20 @@ from marketlens.functions.json import parse_records_permissive, parse_records_st
 from marketlens.functions.text import split_words
 from marketlens.operators import asof as AS
 from marketlens.operators import lookup as LK
+from marketlens.sources.published import publish, published
 from marketlens.sources.kafka import decoded, in_topics, message_records, message_values, read_kafka
 from marketlens.sources.streams import table_stream
-from marketlens.sources.tables import SCHEMAS, read_parquet, read_table, write_parquet, write_text_lines
+from marketlens.sources.tables import SCHEMAS, read_parquet, read_table, table_path, write_parquet, write_text_lines
 from marketlens.streaming import queries as Q
-from marketlens.streaming.sinks import read_batches, read_newest, read_stored
-from marketlens.streaming.tagging import start_main_tagging, start_side_landing
+from marketlens.streaming.cell_index import CellIndex
+from marketlens.streaming.sinks import read_batches, read_stored
+from marketlens.streaming.tagging import finish_tags, read_tags, start_main_tagging, start_side_landing
 from marketlens.plans.text_jobs import json_records_sql
-from marketlens.workspace import new_run_dir, stable_dir
+from marketlens.workspace import new_run_dir, stable_dir, tables_dir_key
 
 BATCH_WORDS_SQL = "select batch_start, word, count(*) as total from words group by batch_start, word"
 BATCH_RECORDS_SQL = "select batch_start, word, count(*) as total from records group by batch_start, word"
-
+VALUE_COUNTS, WORD_COUNTS = "value string, count bigint", "word string, count bigint"
 
 RUN_CONF = "marketlens.run"
 
@@ -89,19 +91,19 @@ def batch_json_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def running_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running count of every word of the line stream; the table holds the complete counts."""
+    """Running count of every word of the line stream; a batch stores changed words, readers get all."""
     out, ck = _dirs(spark, "running_word_count")
     words = table_stream(spark, tables_dir, "query_lines").select(F.explode(split_words("value")).alias("value"))
-    Q.run(spark, Q.start_complete_table(words.groupBy("value").count(), out, ck))
-    return read_newest(spark, out, "value string, count bigint")
+    Q.run(spark, Q.start_running_table(words.groupBy("value").count(), ["value"], VALUE_COUNTS, out, ck))
+    return Q.running_table(spark, out, ["value"], VALUE_COUNTS)
 
 
 def running_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per word field with a strict parser: stops with an error on a bad line."""
     out, ck = _dirs(spark, "running_json_count")
     records = parse_records_strict(table_stream(spark, tables_dir, "json_lines"))
-    Q.run(spark, Q.start_complete_table(records.groupBy("word").count(), out, ck))
-    return read_newest(spark, out, "word string, count bigint")
+    Q.run(spark, Q.start_running_table(records.groupBy("word").count(), ["word"], WORD_COUNTS, out, ck))
+    return Q.running_table(spark, out, ["word"], WORD_COUNTS)
 
 
 def running_user_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,8 +213,8 @@ def kafka_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(decoded("value").alias("value"))
     )
     records = parse_records_permissive(values)
-    Q.run(spark, Q.start_complete_table(records.groupBy("word").count(), out, ck))
-    return read_newest(spark, out, "word string, count bigint")
+    Q.run(spark, Q.start_running_table(records.groupBy("word").count(), ["word"], WORD_COUNTS, out, ck))
+    return Q.running_table(spark, out, ["word"], WORD_COUNTS)
 
 
 def _user_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,16 +228,22 @@ def _user_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 LOOKUP_SCHEMA = "partition int, offset bigint, row_key string, result string"
 
 
+def _cell_index(spark: SparkSession, tables_dir: str) -> CellIndex:
+    """The index of these tables' cells, which all runs share, with the cell files that have come by now."""
+    index = CellIndex(spark, stable_dir(spark, "cell_index", tables_dir_key(tables_dir)), table_path(tables_dir, "profile_cells"))
+    index.refresh()
+    return index
+
+
 def lookup_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each streamed user key with its newest 'cf:ok' cell value, or '00' when it has none.
 
-    The cell table is read again for every micro-batch, so each batch sees the cells as they stand then.
+    Each micro-batch first takes new cell files into the index, so it sees the cells as they stand then.
     """
     out, ck = _dirs(spark, "lookup_enrich")
 
     def compute(batch: DataFrame) -> DataFrame:
-        cells = read_table(batch.sparkSession, tables_dir, "profile_cells")
-        return LK.lookup(batch, cells)
+        return _cell_index(batch.sparkSession, tables_dir).lookup(batch)
 
     Q.run(spark, Q.start_per_batch(_user_keys(spark, tables_dir), compute, out, ck))
     return read_batches(spark, out, LOOKUP_SCHEMA).drop("batch_id")
@@ -244,14 +252,13 @@ def lookup_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_lookup_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich each streamed key with its cell value at the moment the message is processed.
 
-    The value is the newest 'cf:ok' version ('00' when there is none), given with that version; the cell
-    table is read again for every micro-batch, and stored results keep the value they got.
+    The value is the newest 'cf:ok' version ('00' when there is none), given with that version.  New cell files
+    are taken in before every micro-batch, and stored results keep the value they got.
     """
     out, ck = _dirs(spark, "live_lookup_enrich")
 
     def compute(batch: DataFrame) -> DataFrame:
-        cells = read_table(batch.sparkSession, tables_dir, "profile_cells")
-        return LK.lookup(batch, cells, version_out="result_version")
+        return _cell_index(batch.sparkSession, tables_dir).lookup(batch, version_out="result_version")
 
     Q.run(spark, Q.start_per_batch(_user_keys(spark, tables_dir), compute, out, ck))
     return read_batches(
@@ -264,33 +271,50 @@ def latest_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LK.latest_cells(read_table(spark, tables_dir, "profile_cells"))
 
 
+def _publish_lines(spark: SparkSession, tags: DataFrame, name: str, tables_dir: str) -> None:
+    """Write the tags as text lines to a fresh folder, and let the job's name lead there from now on."""
+    path = f"{new_run_dir(spark, name)}/text"
+    write_text_lines(tags, "tag", path)
+    publish(spark, stable_dir(spark, f"{name}_lines", tables_dir_key(tables_dir)), path)
+
+
+def newest_lines(spark: SparkSession, name: str, tables_dir: str) -> DataFrame:
+    """The text lines of the last run of a tagging job over these tables: they replace those of earlier runs."""
+    return spark.read.text(published(spark, stable_dir(spark, f"{name}_lines", tables_dir_key(tables_dir))))
+
+
 def broadcast_side_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each main record with the number of side records that arrived no later than it.
 
-    The tags are written as a text table (one line per main record) next to a keyed Parquet copy, which
-    is returned; each run writes a fresh folder of the work root.  ``write_text_lines`` with
-    ``mode="overwrite"`` replaces an earlier output when a fixed path is used instead.
+    The tags are also written as text, a line for each main record; ``newest_lines`` reads the last run's.
     """
-    base = new_run_dir(spark, "broadcast_side_tag")
     tags = AS.tag_asof(read_table(spark, tables_dir, "main_feed"), read_table(spark, tables_dir, "side_feed"))
-    write_parquet(tags, f"{base}/tags")
-    landed = read_parquet(spark, f"{base}/tags", "seq bigint, tag string")
-    write_text_lines(landed, "tag", f"{base}/text", mode="overwrite")
+    path = f"{new_run_dir(spark, 'broadcast_side_tag')}/tags"
+    write_parquet(tags, path)
+    landed = read_parquet(spark, path, "seq bigint, tag string")
+    _publish_lines(spark, landed, "broadcast_side_tag", tables_dir)
     return landed
 
 
 def side_tag_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each record of the streamed main feed with the number of side records that arrived no later.
 
-    The side stream is landed first, so that a main record's tag counts side records of its own instant.
-    The tags are also written as text lines, in a fresh folder for each run.
+    A run that reads to the end lands the side feed first.  With ``marketlens.stream.every`` both feeds run side by
+    side, and a main record waits until the side feed has passed it.  The tags are also written as text lines
+    (see ``newest_lines``).
     """
     out, ck = _dirs(spark, "side_tag_stream")
-    Q.run_to_end(start_side_landing(table_stream(spark, tables_dir, "side_feed"), f"{out}/side", f"{ck}/side"))
-    main = table_stream(spark, tables_dir, "main_feed")
-    Q.run(spark, start_main_tagging(main, f"{out}/side", SCHEMAS["side_feed"], f"{out}/tags", f"{ck}/main"))
-    tags = read_batches(spark, f"{out}/tags", "seq bigint, tag string").drop("batch_id")
-    write_text_lines(tags, "tag", f"{new_run_dir(spark, 'side_tag_stream')}/text")
+    side, main = table_stream(spark, tables_dir, "side_feed"), table_stream(spark, tables_dir, "main_feed")
+    live = spark.conf.get(Q.EVERY_CONF, None) is not None
+    landing = start_side_landing(side, f"{out}/side", f"{ck}/side")
+    if live:
+        Q.run_together(landing, start_main_tagging(main, f"{out}/side", f"{out}/tags", f"{ck}/main"))
+    else:
+        Q.run_to_end(landing)
+        Q.run_to_end(start_main_tagging(main, f"{out}/side", f"{out}/tags", f"{ck}/main", wait=False))
+        finish_tags(spark, f"{out}/side", f"{out}/tags")
+    tags = read_tags(spark, f"{out}/tags")
+    _publish_lines(spark, tags, "side_tag_stream", tables_dir)
     return tags
 
 

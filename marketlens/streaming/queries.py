@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.text import split_words
 from marketlens.session import ROCKSDB_PROVIDER
-from marketlens.streaming.sinks import latest_per_key, read_batches, write_batch
+from marketlens.streaming.sinks import current_from_snapshot, latest_per_key, read_batches, write_batch
 
 
 def interval_start(time: str, interval: str) -> Column:
@@ -56,6 +56,13 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
     return df.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or default))
 
 
+def start_batches(
+    stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Hand each micro-batch and its id to ``store``, which must replace what an earlier attempt stored."""
+    return _writer(stream, checkpoint, trigger).foreachBatch(store).start()
+
+
 def start_per_batch(
     stream: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
@@ -148,6 +155,36 @@ def start_update_log(
     return _start_with_state_partitions(writer, aggregated.sparkSession, state_partitions)
 
 
+def start_running_table(
+    aggregated: DataFrame,
+    keys: list[str],
+    schema: str,
+    out_path: str,
+    checkpoint: str,
+    fold_every: int = 100,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep the whole result of a streaming aggregate readable while each batch writes only its changed rows.
+
+    Every ``fold_every`` batches the changes are folded into a snapshot, so ``running_table`` reads one snapshot
+    and the batches since.  Repeated attempts replace what they wrote.
+    """
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, f"{out_path}/changes", batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            write_batch(running_table(changed.sparkSession, out_path, keys, schema), f"{out_path}/snapshots", batch_id)
+
+    writer = _writer(aggregated, checkpoint, trigger).outputMode("update").foreachBatch(store)
+    return _start_with_state_partitions(writer, aggregated.sparkSession, state_partitions)
+
+
+def running_table(spark: SparkSession, out_path: str, keys: list[str], schema: str) -> DataFrame:
+    """The complete current result that ``start_running_table`` stores."""
+    return current_from_snapshot(spark, f"{out_path}/changes", f"{out_path}/snapshots", keys, schema)
+
+
 def start_append_table(
     stream: DataFrame,
     out_path: str,
@@ -196,6 +233,19 @@ def run(spark: SparkSession, query: StreamingQuery) -> None:
         run_to_end(query)
 
 
+def run_together(*queries: StreamingQuery) -> None:
+    """Keep queries running side by side until one stops or fails; then stop the others too."""
+    try:
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(1)
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if (error := query.exception()) is not None:
+            raise error
+
+
 def interval_counts(spark: SparkSession, out_path: str, count: str = "count") -> DataFrame:
     """(batch_start, word, count) from stored per-batch counts, adding up an interval cut in two."""
     stored = read_batches(spark, out_path, f"batch_start timestamp_ntz, word string, {count} bigint")

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows into ``<path>/batch_id=<id>``, replacing an earlier attempt of it."""
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *(partition_by or []))
         .parquet(path)
     )
 
@@ -56,7 +56,6 @@ def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id")
     return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in cols])
 
 
-
 def compact_updates(spark: SparkSession, log_path: str, keys: list[str], schema: str, snapshot_path: str) -> int:
     """Fold an update log into a snapshot: the newest row per key, tagged with the last batch id folded.
 
@@ -78,10 +77,11 @@ def compact_updates(spark: SparkSession, log_path: str, keys: list[str], schema:
 def current_from_snapshot(
     spark: SparkSession, log_path: str, snapshot_path: str, keys: list[str], schema: str
 ) -> DataFrame:
-    """The newest row per key from a snapshot and the log batches written after it."""
+    """The newest row per key from the newest snapshot and the log batches written after it."""
     snapshot = read_stored(spark, snapshot_path, schema + ", batch_id bigint")
     bound = snapshot.agg(F.max("batch_id")).first()[0]
     later = read_batches(spark, log_path, schema)
     if bound is not None:
+        snapshot = snapshot.where(F.col("batch_id") == F.lit(int(bound)))
         later = later.where(F.col("batch_id") > F.lit(int(bound)))
     return latest_per_key(snapshot.unionByName(later), keys)

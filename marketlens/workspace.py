@@ -7,6 +7,7 @@ a streaming checkpoint, a saved model) put it under the shared folder the cluste
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,3 +42,7 @@ def stable_dir(spark: SparkSession, name: str, key: str) -> str:
     """A folder that is the same for every run with the same ``key`` (used for saved models)."""
     return f"{work_root(spark)}/marketlens/{name}/{key}"
 
+
+def tables_dir_key(tables_dir: str) -> str:
+    """A short name for a folder of tables, for state that all runs over it share."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]

@@ -238,7 +238,7 @@ def test_kafka_options_and_decoding(spark):
 
 
 def test_streamed_side_tags_equal_the_batch_tags(spark, scratch):
-    from marketlens.streaming.tagging import start_main_tagging, start_side_landing
+    from marketlens.streaming.tagging import read_tags, start_main_tagging, start_side_landing
 
     rng = random.Random(3)
     main = [{"seq": i, "arrived": T0 + dt.timedelta(milliseconds=rng.randint(0, 3000)), "value": f"ord-{i}"} for i in range(60)]
@@ -256,16 +256,42 @@ def test_streamed_side_tags_equal_the_batch_tags(spark, scratch):
         start_main_tagging(
             parquet_stream(spark, f"{scratch}/main_in", LINE_SCHEMA, 1),
             f"{scratch}/side",
-            LINE_SCHEMA,
             f"{scratch}/tags",
             f"{scratch}/ck2",
+            wait=False,
         )
     )
-    got = {r.seq: r.tag for r in read_batches(spark, f"{scratch}/tags").collect()}
+    got = {r.seq: r.tag for r in read_tags(spark, f"{scratch}/tags").collect()}
     want = {m["seq"]: f"{m['value']}----{sum(1 for s in side if s['arrived'] <= m['arrived'])}" for m in main}
     assert got == want
 
 
+def test_main_records_wait_until_the_side_feed_has_passed_them(spark, scratch):
+    from marketlens.streaming.tagging import finish_tags, read_tags, start_main_tagging, start_side_landing
+
+    def run(start, feed, *args):
+        Q.run_to_end(start(parquet_stream(spark, f"{scratch}/{feed}_in", LINE_SCHEMA, 1), *args, f"{scratch}/ck_{feed}"))
+
+    def tags():
+        return {r.seq: r.tag for r in read_tags(spark, f"{scratch}/tags").collect()}
+
+    main = _lines(0, ["m0"], 1) + _lines(1, ["m1"], 70) + _lines(2, ["m2"], 200)
+    side = _lines(10, ["s", "s"], 0) + _lines(12, ["s"], 70) + _lines(13, ["s"], 90) + _lines(14, ["s"], 200)
+    _land(f"{scratch}/main_in", "1.parquet", main[:2], LINE_ARROW)
+    run(start_main_tagging, "main", f"{scratch}/side", f"{scratch}/tags")
+    assert tags() == {}  # no side record has come yet
+    _land(f"{scratch}/side_in", "1.parquet", side[:3], LINE_ARROW)
+    run(start_side_landing, "side", f"{scratch}/side")
+    _land(f"{scratch}/main_in", "2.parquet", main[2:], LINE_ARROW)
+    run(start_main_tagging, "main", f"{scratch}/side", f"{scratch}/tags")
+    assert tags() == {0: "m0----2"}  # more side records may come at the instant of m1
+    _land(f"{scratch}/side_in", "2.parquet", side[3:], LINE_ARROW)
+    run(start_side_landing, "side", f"{scratch}/side")
+    finish_tags(spark, f"{scratch}/side", f"{scratch}/tags")
+    finish_tags(spark, f"{scratch}/side", f"{scratch}/tags")
+    assert tags() == {0: "m0----2", 1: "m1----3", 2: "m2----5"}
+
+
 def test_message_jobs_switch_to_the_brokers_when_configured(spark, sf0001):
     from marketlens.plans import stream_jobs as sj
 
@@ -331,21 +357,73 @@ def test_indexed_lookup_equals_the_plain_lookup(spark, sf001, scratch):
 
     from marketlens.sources.tables import read_table
 
+    from marketlens.streaming.cell_index import CellIndex
+
     cells = read_table(spark, sf001, "profile_cells")
     msgs = read_table(spark, sf001, "kafka_messages").where(F.col("topic") == "user-keys")
     keys = msgs.select("partition", "offset", F.col("value").cast("string").alias("row_key"))
-    LK.write_cell_index(cells, f"{scratch}/index", buckets=32)
-    indexed = {(r.partition, r.offset): r.result for r in LK.lookup_indexed(keys, f"{scratch}/index", 32).collect()}
+    index = CellIndex(spark, f"{scratch}/index", f"{sf001}/profile_cells.parquet", buckets=8)
+    assert index.refresh() == 1 and index.refresh() == 0
+    indexed = {(r.partition, r.offset): r.result for r in index.lookup(keys).collect()}
     plain = {(r.partition, r.offset): r.result for r in LK.lookup(keys, cells).collect()}
     assert indexed == plain
     one_key = keys.where(F.col("row_key").isNotNull()).first().row_key
     few = keys.where(F.col("row_key") == one_key)
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        LK.lookup_indexed(few, f"{scratch}/index", 32).explain("formatted")
+        index.lookup(few).explain("formatted")
     assert "PartitionFilters: [isnotnull(key_bucket" in buf.getvalue()
 
 
+CELL_ARROW = pa.schema([("row_key", pa.string()), ("family", pa.string()), ("qualifier", pa.string()), ("value", pa.string()), ("version", pa.int64())])
+
+
+def test_cell_index_takes_in_each_file_once(spark, scratch):
+    from marketlens.streaming.cell_index import CellIndex
+
+    def cell(key, value, version, qualifier="ok"):
+        return {"row_key": key, "family": "cf", "qualifier": qualifier, "value": value, "version": version}
+
+    keys = spark.createDataFrame([(k,) for k in ("a", "b", "c", None)], "row_key string")
+    index = CellIndex(spark, f"{scratch}/index", f"{scratch}/cells", buckets=4, most_parts=2)
+
+    def found():
+        return {r.row_key: (r.result, r.v) for r in index.lookup(keys, version_out="v").collect()}
+
+    _land(f"{scratch}/cells", "1.parquet", [cell("a", "old", 1), cell("b", "", 2)], CELL_ARROW)
+    assert index.refresh() == 1
+    assert found() == {"a": ("old", 1), "b": ("", 2), "c": ("00", None), None: ("00", None)}
+    _land(f"{scratch}/cells", "2.parquet", [cell("a", "new", 5), cell("c", "x", 1, "other")], CELL_ARROW)
+    assert index.refresh() == 1 and found()["a"] == ("new", 5)
+    _land(f"{scratch}/cells", "3.parquet", [cell("c", "late", 3), cell("a", "older", 4)], CELL_ARROW)
+    assert index.refresh() == 3  # two parts are there, so all are gathered
+    assert found() == {"a": ("new", 5), "b": ("", 2), "c": ("late", 3), None: ("00", None)}
+    _land(f"{scratch}/cells", "2.parquet", [cell("b", "again", 9)], CELL_ARROW)  # replaces the file with a's newest cell
+    assert index.refresh() == 3 and found()["a"] == ("older", 4) and found()["b"] == ("again", 9)
+
+
+def test_running_table_folds_changes_and_stays_whole(spark, scratch):
+    src, out, schema = f"{scratch}/in", f"{scratch}/out", "value string, count bigint"
+    for n, line in enumerate(["a b", "b", "c", "b c"]):
+        _land(src, f"{n}.parquet", _lines(n, [line], n), LINE_ARROW)
+    words = parquet_stream(spark, src, LINE_SCHEMA, 1).select(F.explode(split_words("value")).alias("value"))
+    Q.run_to_end(Q.start_running_table(words.groupBy("value").count(), ["value"], schema, out, f"{scratch}/ck", fold_every=3))
+    assert {r.value: r["count"] for r in Q.running_table(spark, out, ["value"], schema).collect()} == {"a": 1, "b": 3, "c": 2}
+    changes = read_batches(spark, f"{out}/changes", schema)
+    assert {(r.batch_id, r.value) for r in changes.collect()} == {(0, "a"), (0, "b"), (1, "b"), (2, "c"), (3, "b"), (3, "c")}
+    assert {r.value: r["count"] for r in read_batches(spark, f"{out}/snapshots", schema).where("batch_id = 2").collect()} == {"a": 1, "b": 2, "c": 1}
+
+
+def test_newest_lines_replace_those_of_the_last_run(spark, scratch):
+    from marketlens.plans import stream_jobs as sj
+
+    for main in (["a", "b"], ["c"]):
+        _land(f"{scratch}/side_feed.parquet", "1.parquet", _lines(0, ["s"], 0), LINE_ARROW)
+        _land(f"{scratch}/main_feed.parquet", "1.parquet", _lines(0, main, 1), LINE_ARROW)
+        sj.broadcast_side_tag_job(spark, scratch)
+        assert sorted(r.value for r in sj.newest_lines(spark, "broadcast_side_tag", scratch).collect()) == [f"{m}----1" for m in main]
+
+
 def test_compacted_update_log_gives_the_same_current_table(spark, scratch):
     from marketlens.streaming.sinks import compact_updates, current_from_snapshot, latest_per_key
 

@@ -211,9 +211,10 @@ def test_classifier_fits_training_rows_and_reloads_identically(spark, sf001):
     }
     for r in out:
         assert r.prediction == (1.0 if r.probability > 0.5 else 0.0)
-    from marketlens.operators.models import latest_model_path, load_model
+    from marketlens.operators.models import load_model
+    from marketlens.sources.published import published
 
-    model = load_model(latest_model_path(spark, xj._registry(spark, sf001)))
+    model = load_model(published(spark, xj._registry(spark, sf001)))
     labelled = xj.labelled_reviews(xj._reviews(spark, sf001))
     acc = model.transform(labelled).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc >= 0.8
