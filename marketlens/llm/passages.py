@@ -54,7 +54,7 @@ def shared_chunks(docs: DataFrame) -> DataFrame:
 
     Each different text of a ``doc_id`` has a row of its own; ``version`` is the text's hash.  A mark is the
     number of a shared chunk in the document and the ``doc_id`` that keeps its words: of all documents with that
-    digest the one with the most repeated chunks around it, the smallest id if several have as many.  So a
+    digest the one with the most shared chunks around it, the smallest id if several have as many.  So a
     document that holds a passage whole goes before one with a part of it.  ``cuts`` gives for each chunk the
     bytes and words since the last chunk's start, and the bytes that its digest covers.
     """
@@ -77,15 +77,15 @@ def shared_chunks(docs: DataFrame) -> DataFrame:
     kind = "row long, doc_id long, version long, keys array<long>, cuts array<struct<step:int,size:int,words:int>>"
     found = landed(texts.mapInArrow(digest, kind), "chunks")
     places = found.select("row", F.posexplode("keys").alias("place", "key"))
-    # Most digests occur once and go here; those repeated within one document go below.
-    repeated = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    documents_of = found.select("doc_id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    repeated = documents_of.where("low < high").select("key")
     in_order = W.partitionBy("row").orderBy("place")
     apart = F.coalesce(F.col("place") - F.lag("place").over(in_order) > SHARED_WORDS // CHUNK_WORDS, F.lit(False))
     runs = places.join(repeated, "key").withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
     runs = runs.withColumn("length", F.count("*").over(W.partitionBy("row", "run"))).join(found.select("row", "doc_id"), "row")
-    runs = landed(runs.select("row", "doc_id", "place", "key", "length"), "repeated_chunks")
+    runs = landed(runs.select("row", "doc_id", "place", "key", "length"), "shared_chunks")
     best = F.max(F.struct("length", (-F.col("doc_id")).alias("minus_id"))).alias("best")
-    keepers = runs.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), best).where("low < high")
+    keepers = runs.groupBy("key").agg(best)
     marks = (
         runs.select("row", "place", "key")
         .join(keepers.select("key", (-F.col("best.minus_id")).alias("owner")), "key")
