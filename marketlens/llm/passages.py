@@ -25,6 +25,8 @@ CHUNK_WORDS = 5  # on average
 #: 60 words nearly always, and one of up to 36 words almost never.
 SHARED_WORDS = 34
 
+CUTS = ("step", "size", "words")
+
 _BLANK_AS_SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, np.uint32)
 
@@ -50,31 +52,29 @@ def digests(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def shared_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version``, ``marks`` and ``cuts`` for documents with a digest that another document has too.
+    """``doc_id``, ``version``, ``marks`` and ``CUTS`` for documents with a digest that another document has too.
 
     Each different text of a ``doc_id`` has a row of its own; ``version`` is the text's hash.  A mark is the
     number of a shared chunk in the document and the ``doc_id`` that keeps its words: of all documents with that
     digest the one with the most shared chunks around it, the smallest id if several have as many.  So a
-    document that holds a passage whole goes before one with a part of it.  ``cuts`` gives for each chunk the
-    bytes and words since the last chunk's start, and the bytes that its digest covers.
+    document that holds a passage whole goes before one with a part of it.  ``CUTS`` give for each chunk the
+    bytes since the last chunk's start, the bytes that its digest covers, and the words since the last chunk's
+    start; such small numbers take little room.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut = pa.struct([("step", pa.int32()), ("size", pa.int32()), ("words", pa.int32())])
         for batch in batches:
             found = [digests(t.as_py()) for t in batch["text"].cast(pa.binary())]
             ends = pa.array(np.cumsum([0] + [len(f[0]) for f in found]), pa.int32())
             columns = [[np.diff(s, prepend=0) for _, s, _, _ in found], [e - s for _, s, e, _ in found], [np.diff(w, prepend=0) for *_, w in found]]
-            flat = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int32)) for x in columns], fields=list(cut))
+            cuts = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x).astype(np.int32))) for x in columns]
             keys = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([f[0] for f in found])))
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], batch["version"], keys, pa.ListArray.from_arrays(ends, flat)], ["row", "doc_id", "version", "keys", "cuts"]
-            )
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["version"], keys, *cuts], ["row", "doc_id", "version", "keys", *CUTS])
 
     texts = docs.where("text is not null").select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
     )
-    kind = "row long, doc_id long, version long, keys array<long>, cuts array<struct<step:int,size:int,words:int>>"
+    kind = "row long, doc_id long, version long, keys array<long>, " + ", ".join(f"{c} array<int>" for c in CUTS)
     found = landed(texts.mapInArrow(digest, kind), "chunks")
     places = found.select("row", F.posexplode("keys").alias("place", "key"))
     documents_of = found.select("doc_id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -92,16 +92,15 @@ def shared_chunks(docs: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("place", "owner"))).alias("marks"))
     )
-    return marks.join(found.select("row", "doc_id", "version", "cuts"), "row").drop("row").dropDuplicates(["doc_id", "version"])
+    return marks.join(found.select("row", "doc_id", "version", *CUTS), "row").drop("row").dropDuplicates(["doc_id", "version"])
 
 
-def passages(cuts: list, marks: list) -> list[tuple[int, int, int, int]]:
+def passages(step: np.ndarray, size: np.ndarray, words: np.ndarray, marks: list) -> list[tuple[int, int, int, int]]:
     """Start and end in bytes, number of words and owner of the shared passages of one text.
 
     Marked chunks with one owner are one passage if their digests' words touch.
     """
-    step, size, count = (np.array([c[k] for c in cuts], np.int64) for k in ("step", "size", "words"))
-    starts, words = np.cumsum(step), np.cumsum(count)
+    starts, words = np.cumsum(step, dtype=np.int64), np.cumsum(words, dtype=np.int64)
     place, owner = (np.array([m[k] for m in marks], np.int64) for k in ("place", "owner"))
     new = (words[place[1:]] > words[place[:-1]] + SHARED_WORDS) | (owner[1:] != owner[:-1])
     first = np.append(0, np.flatnonzero(new) + 1)
@@ -123,7 +122,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [(r.doc_id, a, b - a, n, owner, owner != r.doc_id) for r in rows.itertuples() for a, b, n, owner in passages(r.cuts, r.marks)]
+            found = [(r.doc_id, a, b - a, n, owner, owner != r.doc_id) for r in rows.itertuples() for a, b, n, owner in passages(r.step, r.size, r.words, r.marks)]
             yield pd.DataFrame(found, columns=["doc_id", "start", "length", "n_words", "kept_in", "removed"])
 
     return shared_chunks(docs).mapInPandas(spans, "doc_id long, start long, length long, n_words long, kept_in long, removed boolean")
@@ -136,22 +135,24 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def rest(doc_id: pd.Series, text: pd.Series, marks: pd.Series, cuts: pd.Series) -> pd.Series:
-        def cut(doc: int, text: str | None, marks, cuts) -> str | None:
+    def rest(doc_id: pd.Series, text: pd.Series, marks: pd.Series, step: pd.Series, size: pd.Series, words: pd.Series) -> pd.Series:
+        def cut(doc: int, text: str | None, marks: list | None, *cuts: np.ndarray) -> str | None:
             if text is None or marks is None:
                 return text
             raw, at, kept = text.encode(), 0, []
-            for start, end, _, owner in passages(cuts, marks):
+            for start, end, _, owner in passages(*cuts, marks):
                 if owner != doc and end > at:
                     kept.append(raw[at : max(at, start)])
                     at = end
             return b"".join([*kept, raw[at:]]).decode()
 
-        return pd.Series([cut(*row) for row in zip(doc_id, text, marks, cuts, strict=True)], dtype=object)
+        return pd.Series([cut(*row) for row in zip(doc_id, text, marks, step, size, words, strict=True)], dtype=object)
 
-    marks = shared_chunks(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("marks").alias("_marks"), F.col("cuts").alias("_cuts"))
-    joined = docs.join(marks, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
-    return joined.withColumn("text", rest("doc_id", "text", "_marks", "_cuts")).drop("_id", "_version", "_marks", "_cuts")
+    # Renamed, as the documents may have columns of the same names.
+    found = shared_chunks(docs)
+    found = found.toDF(*[f"_{c}" for c in found.columns])
+    joined = docs.join(found, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version")), "left")
+    return joined.withColumn("text", rest("doc_id", "text", "_marks", *[f"_{c}" for c in CUTS])).select(*docs.columns)
 
 
 def shared_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
