@@ -33,20 +33,29 @@ WINDOW = 6
 FEATURES = ("abuse_terms", "abuse_hits", "misspelled_hits", "quoted_hits", "hit_share")
 
 
-def learned_terms(texts: DataFrame, least_share: float = 0.03, ratio: float = 30.0) -> list[str]:
+def _terms(word: Column) -> Column:
+    """A word, if it is long enough, and its stems of four to six letters."""
+    stems = F.transform(F.sequence(F.lit(4), F.lit(6)), lambda n: F.when(F.length(word) > n, F.concat(F.substring(word, F.lit(1), n), F.lit("*"))))
+    return F.array_compact(F.concat(F.array(F.when(F.length(word) > 3, word)), stems))
+
+
+def learned_terms(texts: DataFrame, least: int = 4, ratio: float = 30.0) -> list[str]:
     """Words, and stems of four to six letters, that mark toxic texts.
 
-    ``texts`` holds ``text`` and ``toxic`` (0 or 1).  A term must be in ``least_share`` of the toxic
-    different texts, and in at least three, which bounds how many terms there can be; and it must be ``ratio``
-    times as common there as in the others.
+    ``texts`` holds ``text`` and ``toxic`` (0 or 1).  A term must be in ``least`` different toxic texts, behind as many
+    different words, and ``ratio`` times as common there as in the others.  Near copies of a text repeat all its
+    rare words, but behind the same words each, so they teach nothing.  As the bar is a number and no share, terms of
+    languages with few texts are learned too.
     """
-    words = F.array_distinct(F.split(F.lower("text"), rf"[\p{{P}}\p{{S}}\p{{N}}{BLANKS[1:-2]}]+"))
-    stems = F.flatten(F.transform(words, lambda w: F.transform(F.sequence(F.lit(4), F.lit(6)), lambda n: F.when(F.length(w) > n, F.concat(F.substring(w, F.lit(1), n), F.lit("*"))))))
-    terms = texts.select("toxic", F.explode(F.array_compact(F.array_distinct(F.concat(F.filter(words, lambda w: F.length(w) > 3), stems)))).alias("term"))
+    words = F.filter(F.split(F.lower("text"), rf"[\p{{P}}\p{{S}}\p{{N}}{BLANKS[1:-2]}]+"), lambda w: w != "")
     total = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    toxic = terms.where("toxic = 1").groupBy("term").agg(F.count("*").alias("n"))
-    toxic = toxic.where(F.col("n") >= max(3, least_share * total.get(1, 0)))
-    other = terms.where("toxic = 0").join(F.broadcast(toxic), "term").groupBy("term").agg(F.count("*").alias("others"))
+    placed = texts.where("toxic = 1").select(F.xxhash64("text").alias("of"), words.alias("words"))
+    placed = placed.select("of", "words", F.concat(F.array(F.lit("")), "words").alias("before"))
+    placed = placed.select("of", F.explode(F.arrays_zip("words", "before")).alias("w")).where("w.words is not null")
+    toxic = placed.select("of", "w.before", F.explode(_terms(F.col("w.words"))).alias("term")).groupBy("term")
+    toxic = toxic.agg(F.least(F.count_distinct("of"), F.count_distinct("before")).alias("n")).where(F.col("n") >= least)
+    other = texts.where("toxic = 0").select(F.explode(F.array_distinct(F.flatten(F.transform(F.array_distinct(words), _terms)))).alias("term"))
+    other = other.join(F.broadcast(toxic), "term").groupBy("term").agg(F.count("*").alias("others"))
     rate = (F.col("n") / (total.get(1, 0) + 1)) / ((F.coalesce("others", F.lit(0)) + 0.5) / (total.get(0, 0) + 1))
     found = {r.term: r.n for r in toxic.join(other, "term", "left").where(rate >= ratio).collect()}
     return sorted(distinct_terms(found))
