@@ -19,25 +19,24 @@ SPREAD = {"word_length": 0.08, "symbols": 0.3, "dup_lines": 0.15, "repeats": 0.1
 AXES = tuple(SPREAD)
 
 
-def repeated_words(words: Column, bits: Column) -> tuple[Column, Column]:
+def repeated_words(words: Column) -> tuple[Column, Column]:
     """Two steps that give the positions of windows of three words found again in the same array.
 
-    The first makes a sorted array of the windows' hashes, with each window's position in the lowest
-    ``bits`` bits, so that equal windows are neighbours.  The second, over a column holding that array,
-    gives the sorted positions of all windows with an equal neighbour.
+    The first makes an array of the windows' hashes and positions, sorted so that equal windows are
+    neighbours.  The second, over a column holding that array, gives the sorted positions of all windows
+    with an equal neighbour.
     """
     windows = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
 
     def key(word: Column, i: Column) -> Column:
-        value = F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))
-        return F.call_function("shiftleft", F.call_function("shiftright", value, bits), bits).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("window"), i.alias("at"))
 
     def place(keys: Column) -> Column:
-        def value(k: Column) -> Column:
-            return F.call_function("shiftright", k, bits)
+        def same(k: Column, j: Column) -> Column:
+            return F.coalesce(k["window"] == F.get(keys, j)["window"], F.lit(False))
 
-        again = F.filter(keys, lambda k, j: (value(k) == value(F.get(keys, j + 1))) | (value(k) == value(F.get(keys, j - 1))))
-        return F.sort_array(F.transform(again, lambda k: k - F.call_function("shiftleft", value(k), bits)))
+        again = F.filter(keys, lambda k, j: same(k, j + 1) | same(k, j - 1))
+        return F.sort_array(F.transform(again, lambda k: k["at"]))
 
     return F.sort_array(F.transform(windows, key)), place
 
@@ -64,15 +63,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             "word_chars": F.length(F.array_join(words, "")).cast("long"),
             "n_lines": F.size("_lines").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "_bits": F.ceil(F.log2(F.size(words) + F.lit(1))).cast("int"),
         }
     )
-    keys, place = repeated_words(words, F.col("_bits"))
+    keys, place = repeated_words(words)
     counted = counted.withColumn("_keys", keys).withColumn("_places", place(F.col("_keys")))
     # Each window covers three words, less those that the next one covers.
     steps = F.transform(places, lambda p, j: F.least(F.lit(3), F.coalesce(F.get(places, j + 1) - p, F.lit(3))))
     return counted.withColumn("n_repeat_words", F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)).drop(
-        "_words", "_lines", "_bits", "_keys", "_places"
+        "_words", "_lines", "_keys", "_places"
     )
 
 
@@ -123,7 +121,8 @@ def outlier_distances(stats: DataFrame, steps: int = 3, part: float = 0.75) -> D
     ``stats`` is read several times and should be a stored table.  The search starts from the medians
     with the usual spreads.  Each step takes the ``part`` of a group nearest to its estimate and
     estimates anew from it, which never widens the covariance.  Null languages and sources are groups
-    of their own.
+    of their own.  Estimates and limits are stored, a row for each group, so that Spark knows their size
+    and broadcasts them while they are small: then no document is shuffled to its group.
     """
     key = F.to_json(F.struct("lang", "source"))
     rows = stats.withColumns({"_group": key, **_vector()})
@@ -136,7 +135,7 @@ def outlier_distances(stats: DataFrame, steps: int = 3, part: float = 0.75) -> D
     for _ in range(steps):
         near = rows.join(landed(now, "outliers"), "_group").select("_group", *AXES, distance.alias("_distance"))
         limit = near.groupBy("_group").agg(F.percentile_approx("_distance", part, 1000).alias("_limit"))
-        now = _estimates(near.join(limit, "_group").where("_distance <= _limit"))
+        now = _estimates(near.join(landed(limit, "outliers"), "_group").where("_distance <= _limit"))
     found = rows.join(landed(now, "outliers"), "_group").withColumn("distance", F.sqrt(distance))
     return found.drop("_group", *AXES, *[f"mean_{a}" for a in AXES], *[f"root_{i}_{j}" for i, j in pairs])
 
@@ -155,11 +154,11 @@ def judge_documents(stats: DataFrame, most: float = 10.0) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the quality rules keep, with their own columns; rows with the same ``doc_id``
-    stay if one of them is kept."""
+    """The documents that the quality rules keep, with their own columns.  Rows with the same
+    ``doc_id``, or all those without one, stay if one of them is kept."""
     stats = text_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text")
-    kept = judge_documents(landed(stats, "quality")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = judge_documents(landed(stats, "quality")).where("kept").select(F.col("doc_id").alias("_kept"))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
