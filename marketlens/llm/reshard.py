@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from marketlens.llm.common import landed
 from marketlens.workspace import new_run_dir
 
-#: Tasks that a new shard is dealt to, and so its files at most.
-SHARD_PARTS = 8
+#: Bytes of a new shard that one task sorts and writes as one file.
+PART_BYTES = 256 << 20
 
 
 def cheapest_flow(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -82,11 +83,27 @@ def place_blocks(old: np.ndarray, size: np.ndarray, capacity: np.ndarray, cost:
     return new
 
 
+def deal_parts(new: np.ndarray, size: np.ndarray, part_bytes: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """For each block its first part and the number of parts it is cut into, then the number of all parts.
+
+    A part belongs to one new shard and takes blocks up to ``part_bytes``; a larger block has parts of its own.
+    """
+    cuts = np.maximum(1, -(-size // part_bytes))
+    first, parts, room, shard = np.zeros(len(new), int), 0, 0, -1
+    for b in np.argsort(new, kind="stable"):
+        if new[b] != shard or size[b] > room:
+            parts, room, shard = parts + int(cuts[b]), max(part_bytes, size[b]), new[b]
+        first[b] = parts - cuts[b]
+        room -= size[b]
+    return first, cuts, parts
+
+
 def reshard(
     rows: DataFrame,
     old_shards: int,
     capacity: Sequence[float],
     blocks_per_shard: int = 256,
+    part_bytes: int = PART_BYTES,
     cost: np.ndarray | None = None,
 ) -> DataFrame:
     """Every row with its new ``shard`` and its place ``slot`` in it, from 0 without gaps.
@@ -95,7 +112,8 @@ def reshard(
     counts as 0).  ``capacity`` gives the relative sizes of the new shards; shard i keeps what it can of
     old shard i.  ``cost`` may set prices for moving bytes between shards; by default every move costs
     the same.  Rows with the same ``doc_id`` and old shard stay together.  An empty table stays empty.
-    ``shard`` and ``slot`` replace columns of the same name.
+    ``shard`` and ``slot`` replace columns of the same name.  Each partition of the result holds about
+    ``part_bytes`` of one shard, however large the shard is.
     """
     share = np.asarray(capacity, float)
     if cost is None:
@@ -106,26 +124,28 @@ def reshard(
             "_block": F.pmod(F.xxhash64("doc_id"), F.lit(blocks_per_shard)).cast("int"),
         }
     )
-    sums = cut.groupBy("_old", "_block").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    sums = cut.groupBy("_old", "_block").agg(F.sum("size").alias("bytes"))
     blocks = sorted(sums.collect())  # at most old_shards * blocks_per_shard rows
-    old, block, size, count = np.array(blocks, dtype="int64").reshape(-1, 4).T
+    old, block, size = np.array(blocks, dtype="int64").reshape(-1, 3).T
     new = place_blocks(old, size, share, cost)
-    first, filled = [], [0] * len(share)
-    for shard, n in zip(new, count, strict=True):
-        first.append(filled[shard])
-        filled[shard] += int(n)
+    first, cuts, parts = deal_parts(new, size, part_bytes)
     plan = rows.sparkSession.createDataFrame(
-        list(zip(old.tolist(), block.tolist(), new.tolist(), first, strict=True)),
-        "_old int, _block int, shard int, _first long",
+        list(zip(*(column.tolist() for column in (old, block, new, first, cuts)), strict=True)),
+        "_old int, _block int, shard int, _first int, _cuts int",
     )
-    # Dealt by shard, rows are numbered and written after one shuffle.
-    inside = F.row_number().over(W.partitionBy("shard", "_part", "_old", "_block").orderBy("doc_id", "size"))
+    part = F.col("_first") + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("_cuts")).cast("int")
+    dealt = cut.join(F.broadcast(plan), ["_old", "_block"]).withColumn("_part", part)
+    # A part's slots follow those of the shard's earlier parts; counting them reads no texts.
+    earlier = F.sum("_rows").over(W.partitionBy("shard").orderBy("_part").rowsBetween(W.unboundedPreceding, -1))
+    counts = dealt.groupBy("shard", "_part").agg(F.count("*").alias("_rows"))
+    starts = landed(counts.select("_part", F.coalesce(earlier, F.lit(0)).alias("_start")), "shard_parts")
+    inside = F.row_number().over(W.partitionBy("_part").orderBy("doc_id", "size"))
     return (
-        cut.join(F.broadcast(plan), ["_old", "_block"])
-        .withColumn("_part", F.col("_block") % SHARD_PARTS)
-        .repartition("shard", "_part")
-        .withColumn("slot", F.col("_first") + inside - 1)
-        .drop("_old", "_block", "_first", "_part")
+        dealt.repartitionById(max(1, parts), "_part")
+        .withColumn("slot", inside - 1)
+        .join(starts, "_part")
+        .withColumn("slot", F.col("slot") + F.col("_start"))
+        .drop("_old", "_block", "_first", "_cuts", "_part", "_start")
     )
 
 

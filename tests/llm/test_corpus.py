@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.llm.common import landed
 from marketlens.llm import chat, components, graph_index, lexicon, mixing, near_duplicates, neighbours, packing, passages, quality, reshard, tokens, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, size string"
@@ -184,6 +185,20 @@ def test_resharding_moves_little_and_balances(spark):
     assert reshard.reshard(rows.limit(0), 3, [1.0] * 4).count() == 0
 
 
+def test_no_task_gets_more_of_a_shard_than_a_part(spark):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit(100).cast("long").alias("size"), F.lit(0).alias("old_shard"))
+    placed = reshard.reshard(rows, 1, [1.0, 1.0], blocks_per_shard=8, part_bytes=20_000).withColumn("task", F.spark_partition_id())
+    tasks = placed.groupBy("task").agg(F.sum("size").alias("size"), F.count_distinct("shard").alias("shards")).collect()
+    assert max(r.size for r in tasks) < 1.5 * 20_000 and {r.shards for r in tasks} == {1}
+    slots = placed.groupBy("shard").agg(F.count("*").alias("n"), F.count_distinct("slot").alias("slots"), F.max("slot").alias("last"))
+    assert all(r.n == r.slots == r.last + 1 for r in slots.collect())
+
+
+def test_parts_take_small_blocks_together_and_cut_large_ones():
+    first, cuts, parts = reshard.deal_parts(np.array([0, 1, 0, 0, 1]), np.array([40, 250, 50, 30, 10]), 100)
+    assert (first.tolist(), cuts.tolist(), parts) == ([0, 2, 0, 1, 5], [1, 3, 1, 1, 1], 6)
+
+
 def test_new_shards_hold_every_text(spark, docs, none, scratch):
     old = docs.withColumn("old_shard", F.when(F.col("doc_id") < 9, 0).otherwise(1))
     rows = reshard.reshard_documents(old, 2, 3).collect()
@@ -229,15 +244,55 @@ def test_mix_meets_its_targets(docs, none):
 
 
 def test_quality_counts_equal_plain_python(docs, none):
-    for r in quality.text_statistics(docs).collect():
+    marked = docs.withColumn("text", F.when(F.col("doc_id") == 9, F.concat(F.lit("# a|b <c>\n\n# a|b <c>\n \n"), "text")).otherwise(F.col("text")))
+    rows = quality.text_statistics(marked).collect()
+    for r in rows:
         text = r.text or ""
         found = re.findall(r"[^\x20\x09-\x0D]+", text)
         again = Counter(zip(found, found[1:], found[2:]))
         covered = {k for i in range(len(found) - 2) if again[tuple(found[i : i + 3])] > 1 for k in (i, i + 1, i + 2)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(found), sum(map(len, found)), len(covered))
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+    failed = {r.doc_id: r.n_words < 50 or 2 * r.n_repeat_words > r.n_words for r in rows}
+    judged = quality.judge_documents(landed(quality.text_statistics(marked).drop("text"), "counts")).collect()
+    assert {r.doc_id: r.base_failed for r in judged} == failed and not any(r.kept and r.base_failed for r in judged)
     assert quality.good_documents(docs).count() > 0 and quality.good_documents(none).count() == 0
 
 
+def test_no_repeats_in_a_very_long_text_of_different_words(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3_999_999)), lambda i: F.hex(i)), " ")
+    row = quality.text_statistics(spark.range(1).select(text.alias("text"))).select("n_words", "n_repeat_words").first()
+    assert tuple(row) == (4_000_000, 0)
+
+
+def test_documents_without_an_id_are_judged_too(spark):
+    rows = [(i or None, words(120, i), "en", "s") for i in range(30)]
+    kept = quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert kept.where("doc_id is null").count() == 1
+
+
+def test_outliers_equal_a_plain_estimate(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, int(n), int(n * rng.uniform(4, 6)), int(rng.integers(0, 9)), 20, int(rng.integers(0, 4)), int(rng.integers(0, 30)), "en", None) for i, n in enumerate(rng.integers(60, 900, 80))]
+    names = "doc_id long, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, lang string, source string"
+    found = {r.doc_id: r.distance for r in quality.outlier_distances(spark.createDataFrame(rows, names)).collect()}
+    n, chars, symbols, lines, dup, repeats = np.array([r[1:7] for r in rows], float).T
+    points = np.stack([np.log((chars + 60) / (n + 10)), np.log1p(100 * symbols / (n + 50)), np.sqrt(dup / (lines + 10)), np.sqrt(repeats / (n + 50))], 1)
+
+    def lowest(values: np.ndarray, part: float) -> np.ndarray:
+        return np.sort(values, axis=0)[int(np.ceil(part * len(values))) - 1]
+
+    prior = np.diag([s**2 for s in quality.SPREAD.values()])
+    mean, cov = lowest(points, 0.5), prior
+    for _ in range(3):
+        gap = np.einsum("ij,jk,ik->i", points - mean, np.linalg.inv(cov), points - mean)
+        near = points[gap <= lowest(gap, 0.75)]
+        mean, cov = near.mean(0), (np.cov(near.T, bias=True) * len(near) + 20 * prior) / (len(near) + 20) + prior / 4
+    want = np.sqrt(np.einsum("ij,jk,ik->i", points - mean, np.linalg.inv(cov), points - mean))
+    assert np.allclose([found[i] for i in range(len(rows))], want, rtol=1e-6)
+
+
 def test_junk_cannot_hide_in_its_group(spark):
     # Made-up junk: a fifth of the texts are words with symbols.
     rows = [(i, words(120, i) if i % 5 else words(120, i).replace(" ", "### "), "en", "s") for i in range(200)]
