@@ -53,7 +53,7 @@ def purchases(events: DataFrame, codes: dict[str, int] | None = None) -> DataFra
     return events.where(F.col("behavior_type") == (codes or DEFAULT_CODES)["is_buy"]).select("user_id", "item_id").distinct()
 
 
-def _best(rows: DataFrame, group: str, score: str, item: str, most: int) -> DataFrame:
+def best_of_each(rows: DataFrame, group: str, score: str, item: str, most: int) -> DataFrame:
     """The ``most`` rows of each group with the greatest score, ties by item, with their ``rank``."""
     order = W.partitionBy(group).orderBy(F.desc(score), item)
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
@@ -79,7 +79,7 @@ def also_bought(bought: DataFrame, most: int = 10) -> DataFrame:
         F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")),
     )
     both = common.select(F.inline(sides), "buyers")
-    return _best(both, "item_id", "buyers", "other_item_id", most).select("item_id", "rank", "other_item_id", "buyers")
+    return best_of_each(both, "item_id", "buyers", "other_item_id", most).select("item_id", "rank", "other_item_id", "buyers")
 
 
 def user_recommendations(bought: DataFrame, also: DataFrame, items: DataFrame, most: int = 10) -> DataFrame:
@@ -95,4 +95,4 @@ def user_recommendations(bought: DataFrame, also: DataFrame, items: DataFrame, m
         .agg(F.sum("buyers").alias("score"))
         .join(bought, ["user_id", "item_id"], "left_anti")
     )
-    return _best(candidates, "user_id", "score", "item_id", most).select("user_id", "rank", "item_id", "score")
+    return best_of_each(candidates, "user_id", "score", "item_id", most).select("user_id", "rank", "item_id", "score")

@@ -116,3 +116,16 @@ def term_tfidf(
         (F.col("tf") * F.log(F.lit(float(m + 1)) / (F.col("df") + F.lit(1.0)))).alias("weight"),
     )
 
+
+def sentiment_by_category(judged: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item category: ``reviews``, those ``labelled``, and those ``positive``.
+
+    ``judged`` has ``item_id`` and the flags ``labelled`` and ``positive`` of each review.  A review counts in each
+    category of its item; items without one form the null category.  Reviews are added up by item before the join.
+    """
+    names = ["reviews", "labelled", "positive"]
+    by_item = judged.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if("labelled").alias("labelled"), F.count_if("positive").alias("positive")
+    )
+    categories = items.select("item_id", "item_category").distinct()
+    return by_item.join(categories, "item_id", "left").groupBy("item_category").agg(*[F.sum(n).alias(n) for n in names])

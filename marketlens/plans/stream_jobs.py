@@ -38,7 +38,7 @@ VALUE_COUNTS, WORD_COUNTS = "value string, count bigint", "word string, count bi
 RUN_CONF = "marketlens.run"
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+def stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     run = spark.conf.get(RUN_CONF, None)
     base = stable_dir(spark, name, f"named-{run}") if run else new_run_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
@@ -46,7 +46,7 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def batch_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per one-second arrival interval of the line stream, nothing carried between batches."""
-    out, ck = _dirs(spark, "batch_word_count")
+    out, ck = stream_dirs(spark, "batch_word_count")
 
     def compute(batch: DataFrame) -> DataFrame:
         return Q.batch_words(batch, "1 second").groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
@@ -57,7 +57,7 @@ def batch_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_sql_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A SQL grouping over a per-batch view ``words`` of the line stream, per two-second interval."""
-    out, ck = _dirs(spark, "batch_sql_word_count")
+    out, ck = stream_dirs(spark, "batch_sql_word_count")
     Q.run(
         spark,
         Q.start_batch_sql(
@@ -80,7 +80,7 @@ def json_batch_records(batch: DataFrame, interval: str = "2 seconds") -> DataFra
 
 def batch_json_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A SQL count per word field over a per-batch view ``records`` of the JSON stream, per two seconds."""
-    out, ck = _dirs(spark, "batch_json_word_count")
+    out, ck = stream_dirs(spark, "batch_json_word_count")
     Q.run(
         spark,
         Q.start_batch_sql(
@@ -92,7 +92,7 @@ def batch_json_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def running_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of every word of the line stream; a batch stores changed words, readers get all."""
-    out, ck = _dirs(spark, "running_word_count")
+    out, ck = stream_dirs(spark, "running_word_count")
     words = table_stream(spark, tables_dir, "query_lines").select(F.explode(split_words("value")).alias("value"))
     Q.run(spark, Q.start_running_table(words.groupBy("value").count(), ["value"], VALUE_COUNTS, out, ck))
     return Q.running_table(spark, out, ["value"], VALUE_COUNTS)
@@ -100,7 +100,7 @@ def running_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per word field with a strict parser: stops with an error on a bad line."""
-    out, ck = _dirs(spark, "running_json_count")
+    out, ck = stream_dirs(spark, "running_json_count")
     records = parse_records_strict(table_stream(spark, tables_dir, "json_lines"))
     Q.run(spark, Q.start_running_table(records.groupBy("word").count(), ["word"], WORD_COUNTS, out, ck))
     return Q.running_table(spark, out, ["word"], WORD_COUNTS)
@@ -108,7 +108,7 @@ def running_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_user_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user measure counts kept up to date over the behaviour log read as a stream."""
-    out, ck = _dirs(spark, "running_user_profile")
+    out, ck = stream_dirs(spark, "running_user_profile")
     events = table_stream(spark, tables_dir, "behavior_log")
     Q.run(spark, Q.start_update_log(events.groupBy("user_id").agg(*measure_counts()), out, ck))
     return Q.current_table(
@@ -118,7 +118,7 @@ def running_user_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_stream_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the line stream unchanged in a table partitioned by arrival hour, exactly once."""
-    out, ck = _dirs(spark, "line_stream_archive")
+    out, ck = stream_dirs(spark, "line_stream_archive")
     parts = [part("arrived") for part in (F.year, F.month, F.dayofmonth, F.hour)]
     lines = table_stream(spark, tables_dir, "query_lines").withColumn(
         "hour", F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
@@ -150,7 +150,7 @@ def _messages(
 
 def kafka_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of topic 'search-text' from the earliest offset, value as text, appended to a table."""
-    out, ck = _dirs(spark, "kafka_replay")
+    out, ck = stream_dirs(spark, "kafka_replay")
     values = message_values(_messages(spark, tables_dir, "search-text"), "search-text")
     Q.run(spark, Q.start_append_table(values, out, ck))
     return read_stored(spark, out, "partition int, offset bigint, value string")
@@ -161,7 +161,7 @@ def message_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``missing`` is the number of offsets between the first and the last that hold no landed message.
     """
-    out, ck = _dirs(spark, "message_landing")
+    out, ck = stream_dirs(spark, "message_landing")
     messages = _messages(spark, tables_dir).select(*SCHEMAS["kafka_messages"].fieldNames())
     Q.run(spark, Q.start_append_table(messages, out, ck))
     account = read_stored(spark, out, SCHEMAS["kafka_messages"]).groupBy("topic", "partition").agg(
@@ -179,7 +179,7 @@ def message_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kafka_subscribe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the topics 'user-keys,search-text' with key and value as text, in two-second batches."""
-    out, ck = _dirs(spark, "kafka_subscribe")
+    out, ck = stream_dirs(spark, "kafka_subscribe")
     topics = "user-keys,search-text"
     records = message_records(_messages(spark, tables_dir, topics, "latest"), topics)
     Q.run(spark, Q.start_append_table(records, out, ck, trigger={"processingTime": "2 seconds"}))
@@ -188,7 +188,7 @@ def kafka_subscribe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kafka_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per two-second interval of message time over topic 'search-text'."""
-    out, ck = _dirs(spark, "kafka_word_count")
+    out, ck = stream_dirs(spark, "kafka_word_count")
     texts = (
         _messages(spark, tables_dir, "search-text")
         .where(in_topics("search-text"))
@@ -206,7 +206,7 @@ def kafka_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kafka_json_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count per word field of the JSON messages of topic 'app-events', tolerating bad ones."""
-    out, ck = _dirs(spark, "kafka_json_count")
+    out, ck = stream_dirs(spark, "kafka_json_count")
     values = (
         _messages(spark, tables_dir, "app-events")
         .where(in_topics("app-events"))
@@ -240,7 +240,7 @@ def lookup_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each micro-batch first takes new cell files into the index, so it sees the cells as they stand then.
     """
-    out, ck = _dirs(spark, "lookup_enrich")
+    out, ck = stream_dirs(spark, "lookup_enrich")
 
     def compute(batch: DataFrame) -> DataFrame:
         return _cell_index(batch.sparkSession, tables_dir).lookup(batch)
@@ -255,7 +255,7 @@ def live_lookup_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     The value is the newest 'cf:ok' version ('00' when there is none), given with that version.  New cell files
     are taken in before every micro-batch, and stored results keep the value they got.
     """
-    out, ck = _dirs(spark, "live_lookup_enrich")
+    out, ck = stream_dirs(spark, "live_lookup_enrich")
 
     def compute(batch: DataFrame) -> DataFrame:
         return _cell_index(batch.sparkSession, tables_dir).lookup(batch, version_out="result_version")
@@ -303,7 +303,7 @@ def side_tag_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     side, and a main record waits until the side feed has passed it.  The tags are also written as text lines
     (see ``newest_lines``).
     """
-    out, ck = _dirs(spark, "side_tag_stream")
+    out, ck = stream_dirs(spark, "side_tag_stream")
     side, main = table_stream(spark, tables_dir, "side_feed"), table_stream(spark, tables_dir, "main_feed")
     live = spark.conf.get(Q.EVERY_CONF, None) is not None
     landing = start_side_landing(side, f"{out}/side", f"{ck}/side")
