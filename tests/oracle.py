@@ -62,3 +62,25 @@ def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, di
             f"rows differ: {sum(got.values())} from Spark, {sum(want.values())} expected; "
             f"missing {missing}; unexpected {extra}"
         )
+
+
+def shuffled_rows(df) -> tuple[list, int]:
+    """The rows of ``df`` and how many rows all its shuffles moved, with joins that don't broadcast."""
+    spark = df.sparkSession
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        df = df.select("*")  # planned anew, with these settings
+        rows = df.collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+    def moved(node) -> int:
+        metric = node.metrics().get("shuffleRecordsWritten")
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(moved(node.children().apply(i)) for i in range(node.children().size()))
+
+    return rows, moved(df._jdf.queryExecution().executedPlan())

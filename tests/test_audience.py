@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from oracle import assert_same_rows, duck
+from oracle import assert_same_rows, duck, shuffled_rows
 
 from marketlens.operators import audience as A
 from marketlens.operators import search as S
@@ -51,6 +51,17 @@ def test_search_ignores_case_order_and_blanks(spark):
     assert set(found) == {("red coat", 1, 1), ("Coat  RED", 1, 1)} and len(set(found.values())) == 1
 
 
+def test_only_best_matches_of_a_search_are_shuffled(spark):
+    """Each of 60 searches matches 600 items; pairs of a search and an item stay where they arise."""
+    reviews = spark.range(1200).selectExpr("id AS item_id", "if(id < 600, concat('coat ', repeat('red ', int(id % 7) + 1)), 'shoe') AS text")
+    searches = spark.range(60).selectExpr("concat(repeat('coat ', int(id) + 1), 'red') AS value")
+    rows, moved = shuffled_rows(S.match_items(searches, reviews))
+    assert len(rows) == 60 * 10 and moved < 10_000
+    # One coat and one red match best where both words come once.
+    assert [r.item_id for r in sorted(rows, key=lambda r: r.rank) if r.search == "coat red"] == list(range(0, 70, 7))
+    assert sorted(S.match_items(searches, reviews, items_at_once=50).collect()) == sorted(rows)
+
+
 def test_sentiment_counts_a_review_in_each_category_of_its_item(spark):
     judged = spark.createDataFrame([(1, True, True), (1, False, False), (2, False, True), (None, True, False)], "item_id long, labelled boolean, positive boolean")
     items = spark.createDataFrame([(1, 7), (1, 7), (1, 8)], "item_id long, item_category long")
