@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -59,27 +62,63 @@ def best_of_each(rows: DataFrame, group: str, score: str, item: str, most: int)
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 
 
-def also_bought(bought: DataFrame, most: int = 10) -> DataFrame:
+def also_bought(bought: DataFrame, most: int = 10, groups: int = 128) -> DataFrame:
     """For each item, the other items that most of its buyers also bought.
 
-    ``bought`` holds each user and item once.  Two items meet once for each common buyer, and these meetings
-    are counted inside each task before the shuffle.  The work grows with the square of the items one user
-    bought; adaptive execution splits the join for users with very many.
+    ``bought`` holds each user and item once.  Items are dealt into ``groups``, and each group gets what its
+    buyers bought, once for each buyer.  So pairs of items are counted where they arise, and none but the best
+    leave; what is shuffled grows with the purchases, not with the square of the items one user bought.
     """
-    other = bought.select("user_id", F.col("item_id").alias("other_item_id"))
-    common = (
-        bought.join(other, "user_id")
-        .where(F.col("item_id") < F.col("other_item_id"))
-        .groupBy("item_id", "other_item_id")
-        .agg(F.count(F.lit(1)).alias("buyers"))
-    )
-    # Each pair is counted once and then read from both sides.
-    sides = F.array(
-        F.struct(F.col("item_id").alias("item_id"), F.col("other_item_id").alias("other_item_id")),
-        F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")),
-    )
-    both = common.select(F.inline(sides), "buyers")
-    return best_of_each(both, "item_id", "buyers", "other_item_id", most).select("item_id", "rank", "other_item_id", "buyers")
+    group = F.pmod(F.xxhash64("item_id"), F.lit(groups)).cast("int").alias("group")
+    parts = bought.repartition(groups, "user_id").groupBy("user_id", group).agg(F.collect_list("item_id").alias("part"))
+    baskets = parts.groupBy("user_id").agg(F.collect_list(F.struct("group", "part")).alias("parts"))
+    sent = baskets.select(F.flatten("parts.part").alias("basket"), F.inline("parts")).where(F.size("basket") > 1)
+    schema = "item_id long, rank int, other_item_id long, buyers long"
+    return sent.groupBy("group").applyInArrow(lambda buyers: _bought_together(most, buyers), schema)
+
+
+#: About how many pairs of items are counted at once; those of one item always are.
+PAIRS_AT_ONCE = 4_000_000
+
+
+def _bought_together(most: int, buyers: pa.Table) -> pa.Table:
+    """The best other items for each item of the buyers' ``part``, by the number of ``basket`` that hold both."""
+    buyers = buyers.combine_chunks()
+    sizes, parts = (pc.list_value_length(buyers[c]).to_numpy() for c in ("basket", "part"))
+    ids, other = np.unique(pc.list_flatten(buyers["basket"]).to_numpy(), return_inverse=True)
+    item = np.searchsorted(ids, pc.list_flatten(buyers["part"]).to_numpy())
+    order = np.argsort(item, kind="stable")
+    item, buyer = item[order], np.repeat(np.arange(len(sizes)), parts)[order]
+    begins, ahead = np.cumsum(sizes) - sizes, np.cumsum(sizes[buyer]) - sizes[buyer]
+    starts = np.flatnonzero(np.diff(item, prepend=-1))
+    cuts = starts[np.diff(ahead[starts] // PAIRS_AT_ONCE, prepend=-1) > 0]
+    found = []
+    for first, last in zip(cuts, [*cuts[1:], len(item)], strict=True):
+        who = buyer[first:last]
+        shift = np.repeat(begins[who] - ahead[first:last] + ahead[first], sizes[who])
+        both = np.repeat(item[first:last], sizes[who]) * len(ids) + other[np.arange(len(shift)) + shift]
+        found.append(_best_pairs(both, len(ids), most))
+    one, rank, two, count = (np.concatenate(c) for c in zip(*found, strict=True))
+    return pa.table({"item_id": ids[one], "rank": rank.astype("int32"), "other_item_id": ids[two], "buyers": count})
+
+
+def _best_pairs(both: np.ndarray, items: int, most: int) -> tuple[np.ndarray, ...]:
+    """Item, rank, other item and count of the most frequent pairs of each item; a pair is item * ``items`` + other."""
+    both.sort()
+    at = np.flatnonzero(np.diff(both, prepend=-1))
+    count = np.diff(at, append=len(both))
+    one, two = np.divmod(both[at], items)
+    other = one != two
+    one, two, count = one[other], two[other], count[other]
+    # Pairs with one buyer are the most by far; only an item's first ones can be among its best.
+    single = np.cumsum(count == 1)
+    keep = (count > 1) | (single - single[np.searchsorted(one, one)] <= most)
+    one, two, count = one[keep], two[keep], count[keep]
+    order = np.lexsort((two, -count, one))
+    one, two, count = one[order], two[order], count[order]
+    rank = np.arange(len(one)) - np.searchsorted(one, one) + 1
+    best = rank <= most
+    return one[best], rank[best], two[best], count[best]
 
 
 def user_recommendations(bought: DataFrame, also: DataFrame, items: DataFrame, most: int = 10) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
-from oracle import assert_same_rows, duck
+from oracle import assert_same_rows, duck, shuffled_rows
 
 from marketlens.operators import forecast as FC
 from marketlens.operators import purchases as P
@@ -56,6 +57,28 @@ def test_recommendations_from_common_buyers(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 12, 2), (3, 1, 12, 1)]
 
 
+def test_pairs_bought_together_are_not_shuffled(spark, monkeypatch):
+    """One user who bought 600 items makes 359,400 pairs; the rows that move grow with the purchases only."""
+    pairs = [(1, i) for i in range(600)] + [(u, i) for u in range(2, 60) for i in range(u, 600, u)]
+    bought = spark.createDataFrame(pairs, "user_id long, item_id long")
+    rows, moved = shuffled_rows(P.also_bought(bought))
+    assert moved < 50_000
+    buyers = {}
+    for u, i in pairs:
+        buyers.setdefault(i, set()).add(u)
+    want = []
+    for i in buyers:
+        best = sorted((-len(buyers[i] & buyers[o]), o) for o in buyers if o != i)[:10]
+        want += [(i, rank, o, -n) for rank, (n, o) in enumerate(best, 1)]
+    assert sorted(tuple(r) for r in rows) == sorted(want)
+    # The same rows if pairs are counted a few items at a time.
+    monkeypatch.setattr(P, "PAIRS_AT_ONCE", 1000)
+    table = pa.table({"basket": [[3, 1, 2], [1, 2], [2, 3]], "part": [[1, 3], [1], [3]]})
+    assert P._bought_together(10, table).to_pydict() == {"item_id": [1, 1, 3, 3], "rank": [1, 2, 1, 2], "other_item_id": [2, 3, 2, 1], "buyers": [2, 1, 2, 1]}
+    monkeypatch.setattr(P, "PAIRS_AT_ONCE", 1)
+    assert P._bought_together(1, table).to_pydict() == {"item_id": [1, 3], "rank": [1, 1], "other_item_id": [2, 2], "buyers": [2, 2]}
+
+
 def test_review_model_selection_saves_the_best(spark, sf001):
     rows = xj.review_model_selection_job(spark, sf001).collect()
     assert {(r.buckets, r.regularisation) for r in rows} == {(b, g) for b in (20, 1000) for g in (0.001, 0.3)}
