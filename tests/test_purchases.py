@@ -79,6 +79,15 @@ def test_pairs_bought_together_are_not_shuffled(spark, monkeypatch):
     assert P._bought_together(1, table).to_pydict() == {"item_id": [1, 3], "rank": [1, 1], "other_item_id": [2, 2], "buyers": [2, 2]}
 
 
+def test_recommendations_shuffle_no_pairs_of_items(spark):
+    """A user who bought 600 items brings recommendations to one who shares an item, without all pairs being moved."""
+    bought = spark.createDataFrame([(1, i) for i in range(600)] + [(2, 5)], "user_id long, item_id long")
+    items = spark.range(600).withColumnRenamed("id", "item_id")
+    rows, moved = shuffled_rows(P.user_recommendations(bought, P.also_bought(bought), items))
+    assert sorted(tuple(r) for r in rows) == [(2, rank, i, 1) for rank, i in enumerate([0, 1, 2, 3, 4, 6, 7, 8, 9, 10], 1)]
+    assert moved < 100_000
+
+
 def test_review_model_selection_saves_the_best(spark, sf001):
     rows = xj.review_model_selection_job(spark, sf001).collect()
     assert {(r.buckets, r.regularisation) for r in rows} == {(b, g) for b in (20, 1000) for g in (0.001, 0.3)}
