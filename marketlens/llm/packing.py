@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, landed, running_total, seeded_order
-from marketlens.llm.tokens import WordEncoder
+from marketlens.llm.tokens import word_encoder
 
 
 def tokenizer_text(path: str) -> str:
@@ -37,12 +37,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         last = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encode(text.as_py() or "") + last
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+                ids += last
                 total = len(ids) // 4
                 rows += [(doc, at, min(length, total - at), ids[4 * at : 4 * (at + length)], total) for at in range(0, total, length)]
                 if len(rows) >= 4096:

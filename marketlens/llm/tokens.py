@@ -2,19 +2,35 @@
 
 Most time goes into words seen for the first time.  The tokenizer's normalizer and splitting pattern do
 nothing to a plain lower-case word, so such words go to its byte-pair model without them, many at once,
-and all ids are remembered by word.
+and all ids are remembered by word, from one task of a worker to the next.
 """
 
 from __future__ import annotations
 
+import functools
 import unicodedata
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from operator import add
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Remembered words, before a worker starts anew.
+#: Remembered words; the half that was not met lately is forgotten first.
 KNOWN_WORDS = 500_000
 
-MARKS = ".,;:!?"
+#: About how much text is split into words at once; one text always is.
+BYTES_AT_ONCE = 4_000_000
+
+#: Signs that may follow a word and never join it; an apostrophe can.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder for a tokenizer file's content, the same one for all tasks that a worker runs in turn."""
+    return WordEncoder(tokenizer)
 
 
 class WordEncoder:
@@ -31,38 +47,60 @@ class WordEncoder:
         vocabulary = self.full.get_vocab(with_added_tokens=False)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        chunks = text.replace("\n", " ").split(" ")
-        if new := set(chunks).difference(self.chunks):
-            if len(self.chunks) > KNOWN_WORDS:
-                self.chunks, self.words, new = {}, {"": b""}, set(chunks)
-            self._learn(new)
-        return b"".join(map(self.chunks.__getitem__, chunks))
-
-    def _learn(self, chunks: set[str]) -> None:
-        parts, odd = {}, []
+        return next(self.encode(pa.array([text])))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text in turn; a null text has none.  Each different word is looked up once for many texts."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        part = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_AT_ONCE
+        cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for first, last in pairwise([*cuts, len(texts)]):
+            chunks = pc.split_pattern(pc.replace_substring(texts[first:last], "\n", " "), " ")
+            words = chunks.flatten().dictionary_encode()
+            ids = pa.array(self._ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+            ends = np.append(0, np.cumsum(pc.binary_length(ids)))[chunks.offsets.to_numpy()].tolist()
+            joined = memoryview(ids.buffers()[2] or b"")
+            yield from (joined[start:end].tobytes() for start, end in pairwise(ends))
+
+    def _ids(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each of some different ``chunks``."""
+        if len(self.known) > KNOWN_WORDS // 2:
+            self.known, self.older = {"": b""}, self.known
+        self._learn(self._unknown(chunks))
+        return list(map(self.known.__getitem__, chunks))
+
+    def _unknown(self, words: Iterable[str]) -> list[str]:
+        """Those of ``words`` that are not remembered."""
+        new = [word for word in words if word not in self.known]
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        return [word for word in new if word not in self.older]
+
+    def _learn(self, chunks: list[str]) -> None:
+        plain, words, marks, odd = [], [], [], []
         for chunk in chunks:
             word = chunk.rstrip(MARKS)
             lower = word.lower()
             # A capital sigma's lower case depends on where it stands.
-            if (lower.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word)) or not word:
-                parts[chunk] = lower, chunk[len(word) :]
+            if not word or lower.isalpha() and (word.isascii() or "Σ" not in word and unicodedata.is_normalized("NFC", word)):
+                plain.append(chunk)
+                words.append(lower)
+                marks.append(chunk[len(word) :])
             else:
                 odd.append(chunk)
-        new = list({word for word, _ in parts.values()}.difference(self.words))
-        for at in range(0, len(new), 50):
-            some = new[at : at + 50]
+        new = self._unknown(set(words))
+        for at in range(0, len(new), 100):
+            some = new[at : at + 100]
             ids = np.array(self.plain.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             raw = ids.tobytes()
-            self.words.update(zip(some, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-        odd += {marks for _, marks in parts.values()}.difference(self.words)
-        for chunk in odd:
-            ids = np.array(self.full.encode_batch_fast([chunk], add_special_tokens=False)[0].ids, "<u4").tobytes()
-            (self.words if chunk and not chunk.strip(MARKS) else self.chunks)[chunk] = ids
-        for chunk, (word, marks) in parts.items():
-            self.chunks[chunk] = self.words[word] + self.words[marks]
+            self.known.update(zip(some, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        for chunk in odd + self._unknown(set(marks)):
+            ids = self.full.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
+            self.known[chunk] = np.array(ids, "<u4").tobytes()
+        ids = map(add, map(self.known.__getitem__, words), map(self.known.__getitem__, marks))
+        self.known.update(zip(plain, ids, strict=True))

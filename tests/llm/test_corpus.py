@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,18 @@ def test_word_encoder_equals_the_tokenizer():
         assert np.frombuffer(encode(text), "<u4").tolist() == encode.full.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_many_texts_are_looked_up_together(monkeypatch):
+    content = packing.tokenizer_text(packing.default_tokenizer())
+    encoder = tokens.word_encoder(content)
+    assert tokens.word_encoder(content) is encoder  # a worker's next task finds the words of the last one
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 40)
+    monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 300)
+    texts = [None, "", *(f"{words(20, n % 7)} Größe*** (é), it's\n_{n}_ word{'#' * (n % 5)}'" for n in range(60)), " "]
+    ids = [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(pa.array(texts))]
+    assert ids == [encoder.full.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(600, 8)).astype(np.float32)
