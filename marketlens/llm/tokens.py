@@ -9,22 +9,24 @@ from __future__ import annotations
 
 import functools
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
-from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Remembered words; the half that was not met lately is forgotten first.
+#: Remembered words, and as many other strings; those not met for the longest time are forgotten first.
 KNOWN_WORDS = 500_000
 
+#: Bytes of ids remembered for each of these, on average, so that long strings do not fill the memory.
+BYTES_A_WORD = 40
+
 #: About how much text is split into words at once; one text always is.
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 8_000_000
 
-#: Signs that may follow a word and never join it; an apostrophe can.
-MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: A word and the signs that may follow it and never join it; an apostrophe can.
+WORD_AND_MARKS = r"^(?P<word>\pL+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
 
 @functools.lru_cache(maxsize=1)
@@ -47,8 +49,7 @@ class WordEncoder:
         vocabulary = self.full.get_vocab(with_added_tokens=False)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
+        self.words, self.others = KnownIds(self._word_ids), KnownIds(self._other_ids)
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
@@ -62,45 +63,52 @@ class WordEncoder:
         for first, last in pairwise([*cuts, len(texts)]):
             chunks = pc.split_pattern(pc.replace_substring(texts[first:last], "\n", " "), " ")
             words = chunks.flatten().dictionary_encode()
-            ids = pa.array(self._ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+            ids = self._ids(words.dictionary).take(words.indices)
             ends = np.append(0, np.cumsum(pc.binary_length(ids)))[chunks.offsets.to_numpy()].tolist()
             joined = memoryview(ids.buffers()[2] or b"")
             yield from (joined[start:end].tobytes() for start, end in pairwise(ends))
 
-    def _ids(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each of some different ``chunks``."""
-        if len(self.known) > KNOWN_WORDS // 2:
-            self.known, self.older = {"": b""}, self.known
-        self._learn(self._unknown(chunks))
-        return list(map(self.known.__getitem__, chunks))
-
-    def _unknown(self, words: Iterable[str]) -> list[str]:
-        """Those of ``words`` that are not remembered."""
-        new = [word for word in words if word not in self.known]
-        self.known.update((word, self.older[word]) for word in new if word in self.older)
-        return [word for word in new if word not in self.older]
-
-    def _learn(self, chunks: list[str]) -> None:
-        plain, words, marks, odd = [], [], [], []
-        for chunk in chunks:
-            word = chunk.rstrip(MARKS)
-            lower = word.lower()
-            # A capital sigma's lower case depends on where it stands.
-            if not word or lower.isalpha() and (word.isascii() or "Σ" not in word and unicodedata.is_normalized("NFC", word)):
-                plain.append(chunk)
-                words.append(lower)
-                marks.append(chunk[len(word) :])
-            else:
-                odd.append(chunk)
-        new = self._unknown(set(words))
-        for at in range(0, len(new), 100):
-            some = new[at : at + 100]
-            ids = np.array(self.plain.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+    def _ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each of some different ``chunks``: those of its plain word, if any, then those of the rest."""
+        parts = pc.extract_regex(chunks, WORD_AND_MARKS)
+        plain = parts.is_valid().to_numpy(zero_copy_only=False)
+        foreign = np.flatnonzero(~pc.string_is_ascii(chunks).to_numpy(zero_copy_only=False))
+        # A dotted capital I has two characters in lower case.
+        normal = [unicodedata.is_normalized("NFC", c) and "İ" not in c for c in chunks.take(foreign).to_pylist()]
+        plain[foreign] &= np.array(normal, bool)
+        words = self.words(pc.if_else(plain, pc.utf8_lower(parts.field("word")), None))
+        rest = self.others(pc.if_else(plain, parts.field("marks"), chunks))
+        return pc.binary_join_element_wise(words, rest, pa.scalar(b"", words.type), null_handling="replace")
+
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), 100):
+            ids = np.array(self.plain.encode_batch_fast([" ".join(words[at : at + 100])], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            raw = ids.tobytes()
-            self.known.update(zip(some, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-        for chunk in odd + self._unknown(set(marks)):
-            ids = self.full.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
-            self.known[chunk] = np.array(ids, "<u4").tobytes()
-        ids = map(add, map(self.known.__getitem__, words), map(self.known.__getitem__, marks))
-        self.known.update(zip(plain, ids, strict=True))
+            yield from map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))
+
+    def _other_ids(self, chunks: list[str]) -> Iterator[bytes]:
+        for chunk in chunks:
+            yield np.array(self.full.encode_batch_fast([chunk], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+
+class KnownIds:
+    """Remembers the ids of strings, in Arrow arrays, as these take a small part of a dict's memory."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterator[bytes]]):
+        self.encode = encode
+        self.strings, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        """The ids of each string, null for null; ``encode`` gives those that are not remembered."""
+        strings = strings.dictionary_encode()
+        met = strings.dictionary
+        at = pc.index_in(met, self.strings)
+        new = pa.array(self.encode(met.filter(at.is_null()).to_pylist()), self.ids.type)
+        ids = pc.replace_with_mask(self.ids.take(at), at.is_null(), new)
+        older = np.ones(len(self.ids), bool)
+        older[at.drop_null()] = False
+        known = pa.concat_arrays([ids, self.ids.filter(older)])
+        fit = int(np.searchsorted(np.cumsum(pc.binary_length(known)), KNOWN_WORDS * BYTES_A_WORD, "right"))
+        self.strings = pa.concat_arrays([met, self.strings.filter(older)])[: min(fit, KNOWN_WORDS)]
+        self.ids = known[: min(fit, KNOWN_WORDS)]
+        return ids.take(strings.indices)

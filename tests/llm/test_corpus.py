@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 import zlib
 from collections import Counter
 
@@ -104,6 +105,29 @@ def test_words_of_many_texts_are_looked_up_together(monkeypatch):
     assert list(encoder.encode(pa.array([], pa.string()))) == []
 
 
+def test_new_words_take_no_python_call_each():
+    encoder = tokens.WordEncoder(packing.tokenizer_text(packing.default_tokenizer()))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = pa.array([" ".join(f"{a}{b}{c}o, {a}{b}{c}o" for b in letters for c in letters) for a in letters[:10]])
+    calls = Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        ids = list(encoder.encode(texts))
+    finally:
+        sys.setprofile(None)
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [encoder.full.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+    assert calls["c_call"] < 6760  # the number of different words
+
+
+def test_long_strings_do_not_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 1000)
+    encoder = tokens.WordEncoder(packing.tokenizer_text(packing.default_tokenizer()))
+    texts = pa.array([f"{n}-" * 1000 for n in range(50)] + ["中文" * 500 + chr(0x4E00 + n) for n in range(50)])
+    ids = list(encoder.encode(texts))
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [encoder.full.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+    assert all(0 < known.ids.nbytes < 50_000 for known in (encoder.words, encoder.others)) and sum(map(len, ids)) > 500_000
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(600, 8)).astype(np.float32)
